@@ -92,3 +92,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = word_counts(_lines(spark, texts).coalesce(1), "line", seg).collect()
     many = word_counts(_lines(spark, texts).repartition(13), "line", seg).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_single_character_dictionary_words(spark):
+    seg = Segmenter(_dictionary(spark, ["北", "北京", "京大", "学"]))
+    got = cjk_token_counts(_lines(spark, ["北京大学北"]), ["line_id"], "line", seg).collect()
+    assert {r["token"]: r["n"] for r in got} == {"北": 2, "北京": 1, "京大": 1, "学": 1}

@@ -6,11 +6,11 @@ occurrence covers is a one-character token.
 
 The work is a relational plan rather than a per-row matcher:
 
-1. candidate substrings of each run are generated in-row (one per start position
-   and per word length that exists in the dictionary, so the candidates are exact,
-   not capped);
-2. candidates are looked up with an equi-join against the dictionary, broadcast
-   only when the dictionary's measured size is below a bound;
+1. each start position of each run is a probe, generated in-row; its first two
+   characters are an equi-join key against the dictionary words with that
+   prefix, and the join condition checks the whole word, so every occurrence is
+   found without a cap on word length and without one candidate per length;
+2. the dictionary side is broadcast only when its measured size is below a bound;
 3. occurrences are regrouped per run on the run's own partitioning (no extra
    shuffle when the runs arrive hash-partitioned by their key, as they do after a
    distinct-run aggregation), and uncovered positions come from ``array_except``.
@@ -55,11 +55,16 @@ class Segmenter:
             self.words = None
             self.lengths: list[int] = []
             return
-        words = dictionary.where(is_cjk_word("word")).select("word").distinct()
+        words = (
+            dictionary.where(is_cjk_word("word"))
+            .select("word")
+            .distinct()
+            .select("word", F.char_length("word").alias("_l"), F.substring("word", 1, 2).alias("_key"))
+        )
         stats = words.agg(
             F.count(F.lit(1)).alias("n"),
             F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("bytes"),
-            F.collect_set(F.char_length("word")).alias("lengths"),
+            F.collect_set("_l").alias("lengths"),
         ).first()
         self.lengths = sorted(stats["lengths"])
         self.words = F.broadcast(words) if stats["bytes"] <= BROADCAST_DICTIONARY_BYTES else words
@@ -84,31 +89,40 @@ class Segmenter:
         spark = runs.sparkSession
         width = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         runs = runs.repartition(width, *keys)
-        # Length 1 is always generated so that every position of every run has a candidate.
-        lengths = F.array(*[F.lit(n) for n in sorted(set(self.lengths) | {1})])
+        # One probe per start position: its first two characters, the join key of
+        # every dictionary word of two or more characters. Single-character words
+        # are keyed by themselves and need a one-character probe, made only when
+        # the dictionary holds such words. The join condition checks the whole word.
         n = F.char_length(run)
-        starts = F.sequence(F.lit(0), n - 1)
-        all_candidates = F.flatten(
-            F.transform(
-                starts,
-                lambda s: F.transform(
-                    F.filter(lengths, lambda ln: s + ln <= n),
-                    lambda ln: F.struct(s.alias("_s"), ln.alias("_l")),
-                ),
-            )
-        )
-        # An inactive row keeps one placeholder candidate, the empty string, which no word equals.
-        placeholder = F.array(F.struct(F.lit(0).alias("_s"), F.lit(0).alias("_l")))
-        candidates = runs.select("*", F.inline(F.when(on, all_candidates).otherwise(placeholder))).withColumn(
-            "_sub", F.substring(run, F.col("_s") + 1, F.col("_l"))
-        )
-        matched = candidates.join(self.words, F.col("_sub") == F.col("word"), "left")
+        singles_too = 1 in self.lengths
+
+        def probes(s):
+            two = F.struct(s.alias("_s"), F.substring(run, s + 1, 2).alias("_probe"))
+            if not singles_too:
+                return F.array(two)
+            one = F.struct(s.alias("_s"), F.substring(run, s + 1, 1).alias("_probe"))
+            return F.when(s + 1 < n, F.array(two, one)).otherwise(F.array(two))
+
+        all_probes = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), probes))
+        # An inactive row keeps one placeholder probe, the empty string, which no key equals.
+        placeholder = F.array(F.struct(F.lit(0).alias("_s"), F.lit("").alias("_probe")))
         others = [c for c in runs.columns if c not in keys]
-        grouped = matched.groupBy(*keys).agg(
-            *[F.first(c).alias(c) for c in others],
-            F.collect_list(
-                F.when(F.col("word").isNotNull(), F.struct(F.col("_s").alias("s"), F.col("_l").alias("l"), F.col("_sub").alias("w")))
-            ).alias("_occ"),
+        positions = runs.select(*keys, *others, run.alias("_run"), F.inline(F.when(on, all_probes).otherwise(placeholder)))
+        hit = (F.col("_probe") == F.col("_key")) & (F.substring("_run", F.col("_s") + 1, F.col("_l")) == F.col("word"))
+        # Occurrence rows carry the run's other columns too: both branches then read
+        # the same repartitioned runs, whose shuffle output is computed once and reused.
+        occurrences = positions.join(self.words, hit, "inner").select(
+            *keys,
+            *others,
+            F.struct(F.col("_s").alias("s"), F.col("_l").alias("l"), F.col("word").alias("w")).alias("_o"),
+        )
+        # Every run also contributes one row without an occurrence, so runs
+        # without a dictionary word still reach the regrouping.
+        markers = runs.select(*keys, *others, F.lit(None).cast(occurrences.schema["_o"].dataType).alias("_o"))
+        grouped = (
+            occurrences.unionByName(markers)
+            .groupBy(*keys)
+            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in others], F.collect_list("_o").alias("_occ"))
         )
         covered = F.array_distinct(F.flatten(F.transform("_occ", lambda o: F.sequence(o["s"], o["s"] + o["l"] - 1))))
         uncovered = F.array_except(F.sequence(F.lit(0), F.char_length(run) - 1), covered)

@@ -27,32 +27,38 @@ def distinct_estimate(tokens: DataFrame, col: str = "word", rsd: float = 0.01) -
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        total = 0
         for pdf in batches:
             if pdf.empty:
                 continue
+            total += int(pdf["w"].sum())
             batch = pdf.groupby("word", sort=False)["w"].sum().astype("int64")
             counters = batch if counters.empty else counters.add(batch, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"word": counters.index.astype(object), "est": counters.to_numpy(dtype="int64")})
+        # The partition's total weight travels as a row with a null word.
+        words = list(counters.index.astype(object)) + [None]
+        yield pd.DataFrame({"word": words, "est": list(counters.to_numpy(dtype="int64")) + [total]})
 
     return summarize
 
 
 def heavy_hitters(weighted: DataFrame, phi: float, eps: float) -> DataFrame:
     """Words whose share of the total weight is at least ``phi`` (within ``eps``):
-    ``word, est_cnt``. ``weighted`` holds ``word, w`` rows (w >= 1)."""
+    ``word, est_cnt``. ``weighted`` holds ``word, w`` rows (w >= 1).
+
+    One pass over the input: each partition emits its summary and its total; the
+    merged summaries (at most ``k`` rows per partition) are checkpointed, and the
+    threshold is applied to them.
+    """
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
     k = math.ceil(1 / eps)
-    total = weighted.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("n")).first()["n"]
     summaries = weighted.select("word", F.col("w").cast("long").alias("w")).mapInPandas(
         _misra_gries(k), "word string, est long"
     )
-    threshold = (phi - eps) * total
-    return (
-        summaries.groupBy("word")
-        .agg(F.sum("est").cast("long").alias("est_cnt"))
-        .where((F.col("est_cnt") >= F.lit(threshold)) & (F.col("est_cnt") > 0))
-    )
+    merged = summaries.groupBy("word").agg(F.sum("est").cast("long").alias("est_cnt")).checkpoint()
+    total = merged.where(F.col("word").isNull()).select("est_cnt").first()
+    threshold = (phi - eps) * (total["est_cnt"] if total else 0)
+    return merged.where(F.col("word").isNotNull() & (F.col("est_cnt") >= F.lit(threshold)) & (F.col("est_cnt") > 0))
