@@ -67,10 +67,12 @@ class CellStore:
     def _generation_dir(self, name: str, generation: str) -> str:
         return f"{self.table_dir(name)}/g={generation}"
 
-    def _write_generation(self, name: str, cells: DataFrame, families, max_versions: int, compression: str) -> None:
+    def _write_generation(
+        self, name: str, cells: DataFrame, families, max_versions: int, compression: str, presorted: bool = False
+    ) -> None:
         generation = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         gen_dir = self._generation_dir(name, generation)
-        sorted_by_row_key(cells).write.mode("errorifexists").option("compression", compression).parquet(gen_dir)
+        (cells_of(cells) if presorted else sorted_by_row_key(cells)).write.mode("errorifexists").option("compression", compression).parquet(gen_dir)
         record = [(generation, ",".join(families), int(max_versions), compression)]
         self.spark.createDataFrame(record, _PROPERTIES_SCHEMA).coalesce(1).write.json(f"{gen_dir}/_properties")
 
@@ -81,9 +83,11 @@ class CellStore:
         families: tuple[str, ...] = ("f",),
         max_versions: int = 3,
         compression: str = "zstd",
+        presorted: bool = False,
     ) -> None:
-        """Drop and recreate table ``name`` holding exactly ``cells``."""
-        self._write_generation(name, cells, families, max_versions, compression)
+        """Drop and recreate table ``name`` holding exactly ``cells``.
+        ``presorted`` says the cells are already range-partitioned and sorted by row key."""
+        self._write_generation(name, cells, families, max_versions, compression, presorted)
 
     def create_if_absent(
         self,
@@ -98,11 +102,11 @@ class CellStore:
         self._write_generation(name, self.spark.createDataFrame([], CELL_SCHEMA), families, max_versions, compression)
         return True
 
-    def append(self, name: str, cells: DataFrame) -> None:
+    def append(self, name: str, cells: DataFrame, presorted: bool = False) -> None:
         """Add cells to the current generation without touching what it holds."""
         props = self.properties(name)
         gen_dir = self._generation_dir(name, props["generation"])
-        sorted_by_row_key(cells).select(*CELL_COLUMNS).write.mode("append").option(
+        (cells_of(cells) if presorted else sorted_by_row_key(cells)).select(*CELL_COLUMNS).write.mode("append").option(
             "compression", props["compression"]
         ).parquet(gen_dir)
 
