@@ -131,3 +131,12 @@ def test_qualifier_stats(student):
     got = {(r[0], r[1]): r[2:] for r in rows(C.qualifier_stats(student))}
     assert got[("information", "name")] == (3, 4, 2, 100, 200)
     assert got[("score", "math")] == (1, 1, 1, 100, 100)
+
+
+def test_copy_into_missing_target(spark, scratch):
+    from wordcell.plans.tables import copy_table
+
+    src = spark.createDataFrame(STUDENT, C.CELL_SCHEMA)
+    src.write.parquet(f"{scratch}/student_cells.parquet")
+    got = rows(copy_table(spark, scratch, output=f"{scratch}/out"))
+    assert got == rows(C.table_scan(src))

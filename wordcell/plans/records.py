@@ -28,14 +28,25 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "student_records")
 
 
-def records_to_cells(spark: SparkSession, root: str) -> DataFrame:
-    """One cell per filled field of every record with a student number."""
+def quarantine(spark: SparkSession, root: str, location: str | None = None) -> str:
+    """Write the records without a usable student number to a new quarantine
+    location, apart from any cells; returns the location."""
+    location = location or scratch_path(spark, "student_records_quarantine")
+    rejected_records(records(spark, root), KEY).write.mode("errorifexists").parquet(location)
+    return location
+
+
+def records_to_cells(spark: SparkSession, root: str, quarantine_location: str | None = None) -> DataFrame:
+    """One cell per filled field of every record with a student number; records
+    without one are quarantined first."""
+    quarantine(spark, root, quarantine_location)
     return to_cells(records(spark, root), KEY, FAMILY, FIELDS, "updated_at")
 
 
-def records_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Records that cannot become cells: student number null or empty."""
-    return rejected_records(records(spark, root), KEY)
+def records_rejects(spark: SparkSession, root: str, quarantine_location: str | None = None) -> DataFrame:
+    """Records that cannot become cells (student number null or empty), as
+    written to the quarantine."""
+    return spark.read.parquet(quarantine(spark, root, quarantine_location))
 
 
 def records_bulk_load(spark: SparkSession, root: str, max_versions: int = 3, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordcell.functions.binary import decode_utf8
 from wordcell.operators import cells as C
 from wordcell.session import scratch_path
-from wordcell.sources.warehouse import read_table, table_path
+from wordcell.sources.warehouse import read_table, read_table_or_empty, table_path
 from wordcell.sinks.tables import sorted_by_row_key
 
 SOURCE = "student_cells"
@@ -21,7 +21,8 @@ def student(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cstudent(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TARGET)
+    """The copy target; a missing target counts as empty."""
+    return read_table_or_empty(spark, root, TARGET, C.CELL_SCHEMA)
 
 
 def read_column_of(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
