@@ -98,3 +98,20 @@ def test_single_character_dictionary_words(spark):
     seg = Segmenter(_dictionary(spark, ["北", "北京", "京大", "学"]))
     got = cjk_token_counts(_lines(spark, ["北京大学北"]), ["line_id"], "line", seg).collect()
     assert {r["token"]: r["n"] for r in got} == {"北": 2, "北京": 1, "京大": 1, "学": 1}
+
+
+def test_large_dictionary_path_uses_a_shuffle_join(spark, monkeypatch):
+    import wordcell.operators.segment as segment
+
+    monkeypatch.setattr(segment, "BROADCAST_DICTIONARY_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        seg = Segmenter(_dictionary(spark, DICTIONARY))
+        lines = _lines(spark, [t for t, _ in CJK_CASES])
+        counts = word_counts(lines, "line", seg)
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        got = {r["word"]: r["cnt"] for r in counts.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == dict(Counter(t for _, toks in CJK_CASES for t in toks))

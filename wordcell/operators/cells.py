@@ -167,9 +167,15 @@ def project_cells(cells: DataFrame, columns: list[tuple[str, str]], names: list[
 
 def qualifier_stats(cells: DataFrame) -> DataFrame:
     """Per family and qualifier: rows holding it, distinct (row, ts) versions, the
-    most versions in one row, and the ts range."""
-    per_row = cells.groupBy("family", "qualifier", "row_key").agg(
-        F.count_distinct("ts").alias("_v"), F.min("ts").alias("_lo"), F.max("ts").alias("_hi")
+    most versions in one row, and the ts range.
+
+    Versions are made distinct on the full (family, qualifier, row, ts) key first,
+    so a cell with a very large number of versions is spread over many tasks; the
+    per-row and per-column counts that follow are map-side combined.
+    """
+    versions = cells.select("family", "qualifier", "row_key", "ts").distinct()
+    per_row = versions.groupBy("family", "qualifier", "row_key").agg(
+        F.count(F.lit(1)).alias("_v"), F.min("ts").alias("_lo"), F.max("ts").alias("_hi")
     )
     return per_row.groupBy("family", "qualifier").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -25,7 +25,7 @@ from wordcell.functions.text import CJK_CLASS, clean_dictionary_word, is_cjk_wor
 
 # Largest dictionary (total UTF-8 bytes of its words) that is shipped to every
 # executor; larger dictionaries are joined with a shuffle instead.
-BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
+BROADCAST_DICTIONARY_BYTES = 16 * 1024 * 1024
 
 CJK_CHAR = f"[{CJK_CLASS}]"
 
