@@ -42,6 +42,8 @@ CJK_CLASS = "".join(f"{chr(lo)}-{chr(hi)}" for lo, hi in CJK_RANGES)
 CJK_RUN = f"[{CJK_CLASS}]+"
 CJK_WORD = f"^[{CJK_CLASS}]+$"
 
+_ALPHA_OR_NUM = f"^(?:{ALPHA}|{NUM})$"
+
 # Dictionary entries are trimmed of control characters, spaces and the BOM.
 _EDGE_JUNK = r"^[\x00-\x20\x{FEFF}]+|[\x00-\x20\x{FEFF}]+$"
 
@@ -59,10 +61,7 @@ def latin_tokens(norm: Column) -> Column:
     """
     alpha = F.regexp_extract_all(norm, F.lit(ALPHA), 0)
     num = F.regexp_extract_all(norm, F.lit(NUM), 0)
-    mixed = F.filter(
-        F.regexp_extract_all(norm, F.lit(MIXED), 0),
-        lambda t: ~t.rlike(f"^{ALPHA}$") & ~t.rlike(f"^{NUM}$"),
-    )
+    mixed = F.filter(F.regexp_extract_all(norm, F.lit(MIXED), 0), lambda t: ~t.rlike(_ALPHA_OR_NUM))
     return F.concat(alpha, num, mixed)
 
 

@@ -21,10 +21,20 @@ from wordcell.functions.text import cjk_runs, latin_tokens, normalize_text
 from wordcell.operators.segment import Segmenter, cjk_chars
 
 
+NORM = "_norm"
+
+
+def normalized(rows: DataFrame, ids: list[str], text_col: str) -> DataFrame:
+    """``ids..., _norm``: the text normalised once per row; the token expressions
+    that follow all read this one column."""
+    return rows.select(*ids, normalize_text(text_col).alias(NORM))
+
+
 def latin_token_counts(rows: DataFrame, ids: list[str], text_col: str) -> DataFrame:
     """Per-row counts of letter, number and mixed tokens: ``ids..., token, n``."""
     return (
-        rows.select(*ids, F.explode(latin_tokens(normalize_text(text_col))).alias("token"))
+        normalized(rows, ids, text_col)
+        .select(*ids, F.explode(latin_tokens(F.col(NORM))).alias("token"))
         .groupBy(*ids, "token")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -32,7 +42,7 @@ def latin_token_counts(rows: DataFrame, ids: list[str], text_col: str) -> DataFr
 
 def _cjk_line_tokens(rows: DataFrame, ids: list[str], text_col: str, segmenter: Segmenter) -> DataFrame:
     """Per-row CJK tokens, one output row per token occurrence: ``ids..., token``."""
-    norm = normalize_text(text_col)
+    rows, norm = normalized(rows, ids, text_col), F.col(NORM)
     if segmenter.words is None:
         return rows.select(*ids, F.explode(cjk_chars(norm)).alias("token"))
     line_runs = rows.select(*ids, F.explode(cjk_runs(norm)).alias("run"))
@@ -55,7 +65,7 @@ def token_counts(rows: DataFrame, ids: list[str], text_col: str, segmenter: Segm
     other only CJK characters), so their occurrences are unioned before one
     aggregate.
     """
-    latin = rows.select(*ids, F.explode(latin_tokens(normalize_text(text_col))).alias("token"))
+    latin = normalized(rows, ids, text_col).select(*ids, F.explode(latin_tokens(F.col(NORM))).alias("token"))
     cjk = _cjk_line_tokens(rows, ids, text_col, segmenter)
     return latin.unionByName(cjk).groupBy(*ids, "token").agg(F.count(F.lit(1)).alias("n"))
 
@@ -68,7 +78,7 @@ def weighted_tokens(rows: DataFrame, text_col: str, segmenter: Segmenter) -> Dat
     text is scanned and normalised once; each distinct run is then segmented once,
     and Latin rows ride through the segmentation step untouched.
     """
-    norm = normalize_text(text_col)
+    rows, norm = normalized(rows, [], text_col), F.col(NORM)
     if segmenter.words is None:
         toks = F.concat(latin_tokens(norm), cjk_chars(norm))
         return rows.select(F.explode(toks).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("w"))
@@ -92,7 +102,7 @@ def word_counts(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFra
 
 def uncovered_char_counts(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFrame:
     """CJK characters left uncovered by the dictionary: ``ch, cnt`` over all rows."""
-    norm = normalize_text(text_col)
+    rows, norm = normalized(rows, [], text_col), F.col(NORM)
     runs = rows.select(F.explode(cjk_runs(norm)).alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("w"))
     segmented = segmenter.segment(runs, keys=["run"])
     return (
@@ -106,7 +116,7 @@ def raw_token_stream(rows: DataFrame, text_col: str, segmenter: Segmenter) -> Da
     """The token multiset as ``word, w`` rows without counting words first: Latin
     tokens straight from each row (w = 1); CJK tokens from each distinct run,
     weighted by the run's frequency. Input for sketches."""
-    norm = normalize_text(text_col)
+    rows, norm = normalized(rows, [], text_col), F.col(NORM)
     latin = rows.select(F.explode(latin_tokens(norm)).alias("word"), F.lit(1).cast("long").alias("w"))
     if segmenter.words is None:
         cjk = rows.select(F.explode(cjk_chars(norm)).alias("word"), F.lit(1).cast("long").alias("w"))
@@ -119,7 +129,7 @@ def raw_token_stream(rows: DataFrame, text_col: str, segmenter: Segmenter) -> Da
 
 def cjk_word_counts(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFrame:
     """Counts of the dictionary-segmented CJK tokens only: ``word, cnt``."""
-    runs = rows.select(F.explode(cjk_runs(normalize_text(text_col))).alias("run")).groupBy("run").agg(
+    runs = normalized(rows, [], text_col).select(F.explode(cjk_runs(F.col(NORM))).alias("run")).groupBy("run").agg(
         F.count(F.lit(1)).alias("w")
     )
     segmented = segmenter.segment(runs, keys=["run"])
