@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the
+"""SQL (DuckDB dialect) stating what some jobs return, over the
 warehouse tables registered as views under their names. Used by the tests to
 check the Spark plans; each file is named after the job it checks."""
 
