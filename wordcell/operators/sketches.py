@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordcell.session import checkpoint_root
+
 
 def distinct_estimate(tokens: DataFrame, col: str = "word", rsd: float = 0.01) -> DataFrame:
     """One row: ``words`` = estimated number of distinct values of ``col``."""
@@ -58,6 +60,7 @@ def heavy_hitters(weighted: DataFrame, phi: float, eps: float) -> DataFrame:
     summaries = weighted.select("word", F.col("w").cast("long").alias("w")).mapInPandas(
         _misra_gries(k), "word string, est long"
     )
+    checkpoint_root(weighted.sparkSession)
     merged = summaries.groupBy("word").agg(F.sum("est").cast("long").alias("est_cnt")).checkpoint()
     total = merged.where(F.col("word").isNull()).select("est_cnt").first()
     threshold = (phi - eps) * (total["est_cnt"] if total else 0)
