@@ -11,9 +11,9 @@ The work is a relational plan rather than a per-row matcher:
    prefix, and the join condition checks the whole word, so every occurrence is
    found without a cap on word length and without one candidate per length;
 2. the dictionary side is broadcast only when its measured size is below a bound;
-3. occurrences are regrouped per run on the run's own partitioning (no extra
-   shuffle when the runs arrive hash-partitioned by their key, as they do after a
-   distinct-run aggregation), and uncovered positions come from ``array_except``.
+3. the runs are hash-repartitioned by their key once; occurrences plus one
+   marker row per run are regrouped on that partitioning without a further
+   shuffle, and uncovered positions come from ``array_except``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcell.functions.text import CJK_CLASS, clean_dictionary_word, is_cjk_word
+from wordcell.operators.partitioning import default_parallelism
 
 # Largest dictionary (total UTF-8 bytes of its words) that is shipped to every
 # executor; larger dictionaries are joined with a shuffle instead.
@@ -86,8 +87,7 @@ class Segmenter:
         # explicit width is never coalesced; it is wider than the shuffle default
         # so that it is not folded into an upstream exchange, and the regrouping
         # below reuses it.
-        spark = runs.sparkSession
-        width = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        width = 2 * max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), default_parallelism(runs))
         runs = runs.repartition(width, *keys)
         # One probe per start position: its first two characters, the join key of
         # every dictionary word of two or more characters. Single-character words
