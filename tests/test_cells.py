@@ -41,6 +41,7 @@ def test_full_scan_hides_older_versions(student):
 
 
 def test_same_ts_collapses_to_greatest_value(spark):
+    # Made-up values; 0x80 is a raw byte that sorts above ASCII when compared unsigned.
     cells = spark.createDataFrame(
         [(b"k", "f", "q", 5, b"\x80"), (b"k", "f", "q", 5, b"a"), (b"k", "f", "q", 5, b"a"), (b"k", "f", "q", 4, b"z")],
         C.CELL_SCHEMA,
@@ -65,6 +66,7 @@ def test_read_column_keeps_rows_without_the_cell(student):
 
 
 def test_read_column_replaces_malformed_utf8(spark):
+    # Deliberately malformed UTF-8 bytes, made up for the test.
     cells = spark.createDataFrame([(b"k\xff", "information", "name", 1, b"a\xe4\xb8b")], C.CELL_SCHEMA)
     (key, value, line), = rows(read_column_of(cells, "information", "name"))
     assert key == b"k\xff".decode("utf-8", "replace")
