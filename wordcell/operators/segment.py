@@ -13,7 +13,8 @@ The work is a relational plan rather than a per-row matcher:
 2. the dictionary side is broadcast only when its measured size is below a bound;
 3. the runs are hash-repartitioned by their key once; occurrences plus one
    marker row per run are regrouped on that partitioning without a further
-   shuffle, and uncovered positions come from ``array_except``.
+   shuffle or a second pass over the runs, and uncovered positions come from
+   ``array_except``.
 """
 
 from __future__ import annotations
@@ -103,26 +104,20 @@ class Segmenter:
             one = F.struct(s.alias("_s"), F.substring(run, s + 1, 1).alias("_probe"))
             return F.when(s + 1 < n, F.array(two, one)).otherwise(F.array(two))
 
-        all_probes = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), probes))
-        # An inactive row keeps one placeholder probe, the empty string, which no key equals.
-        placeholder = F.array(F.struct(F.lit(0).alias("_s"), F.lit("").alias("_probe")))
+        # Each run also gets one marker probe (start -1, no key) so that runs
+        # without any dictionary word still reach the regrouping; probes that
+        # match nothing are dropped right after the join, in the same stage.
+        marker = F.array(F.struct(F.lit(-1).alias("_s"), F.lit(None).cast("string").alias("_probe")))
+        all_probes = F.concat(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), probes)), marker)
+        # An inactive row keeps only its marker.
         others = [c for c in runs.columns if c not in keys]
-        positions = runs.select(*keys, *others, run.alias("_run"), F.inline(F.when(on, all_probes).otherwise(placeholder)))
+        positions = runs.select(*keys, *others, run.alias("_run"), F.inline(F.when(on, all_probes).otherwise(marker)))
         hit = (F.col("_probe") == F.col("_key")) & (F.substring("_run", F.col("_s") + 1, F.col("_l")) == F.col("word"))
-        # Occurrence rows carry the run's other columns too: both branches then read
-        # the same repartitioned runs, whose shuffle output is computed once and reused.
-        occurrences = positions.join(self.words, hit, "inner").select(
-            *keys,
-            *others,
-            F.struct(F.col("_s").alias("s"), F.col("_l").alias("l"), F.col("word").alias("w")).alias("_o"),
-        )
-        # Every run also contributes one row without an occurrence, so runs
-        # without a dictionary word still reach the regrouping.
-        markers = runs.select(*keys, *others, F.lit(None).cast(occurrences.schema["_o"].dataType).alias("_o"))
-        grouped = (
-            occurrences.unionByName(markers)
-            .groupBy(*keys)
-            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in others], F.collect_list("_o").alias("_occ"))
+        found = positions.join(self.words, hit, "left").where(F.col("word").isNotNull() | (F.col("_s") == -1))
+        occurrence = F.struct(F.col("_s").alias("s"), F.col("_l").alias("l"), F.col("word").alias("w"))
+        grouped = found.groupBy(*keys).agg(
+            *[F.first(c).alias(c) for c in others],
+            F.collect_list(F.when(F.col("word").isNotNull(), occurrence)).alias("_occ"),
         )
         covered = F.array_distinct(F.flatten(F.transform("_occ", lambda o: F.sequence(o["s"], o["s"] + o["l"] - 1))))
         uncovered = F.array_except(F.sequence(F.lit(0), F.char_length(run) - 1), covered)
