@@ -20,3 +20,10 @@ def test_approx_distinct_words_within_three_percent(spark, data_dir):
     exact = wordcount.word_count_frame(spark, root).count()
     est = wordcount.approx_distinct_words(spark, root).first()["words"]
     assert abs(est - exact) / exact <= 0.03
+
+
+def test_wordcount_table_reads_back_the_word_count(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    table = sorted(map(tuple, wordcount.wordcount_table_read(spark, root).collect()))
+    assert table == sorted(map(tuple, wordcount.word_count_frame(spark, root).collect()))
+    assert table == sorted(map(tuple, wordcount.word_count(spark, root).collect()))
