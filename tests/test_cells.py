@@ -142,3 +142,12 @@ def test_copy_into_missing_target(spark, scratch):
     src.write.parquet(f"{scratch}/student_cells.parquet")
     got = rows(copy_table(spark, scratch, output=f"{scratch}/out"))
     assert got == rows(C.table_scan(src))
+
+
+def test_family_to_wide(spark, scratch):
+    from wordcell.plans.tables import family_to_wide
+
+    extra = [(b"s6", "information", "Name", 1, b"x"), (b"s6", "information", "name ", 1, b"y")]
+    spark.createDataFrame(STUDENT + extra, C.CELL_SCHEMA).write.parquet(f"{scratch}/student_cells.parquet")
+    got = {r[0]: r[1:3] for r in rows(family_to_wide(spark, scratch), "row_key", "name", "city")}
+    assert got == {"s1": ("Anna", "Xian"), "s2": ("Bo", "Xian"), "s3": (None, "Wuhan"), "s5": ("", "Wuhan"), "s6": (None, None)}

@@ -154,15 +154,25 @@ def copy_cells(source: DataFrame, target: DataFrame, max_versions: int = 3) -> D
 
 def project_cells(cells: DataFrame, columns: list[tuple[str, str]], names: list[str] | None = None) -> DataFrame:
     """One row per distinct ``row_key`` with the newest value of each requested
-    cell, or null where the row lacks it. One aggregate keyed by row, with one
-    conditional aggregate per requested cell (no pivot pass)."""
+    cell, or null where the row lacks it.
+
+    Two narrow inputs instead of one wide one: the distinct row keys come from a
+    scan of the ``row_key`` column alone (hash aggregate, map-side combined), and
+    the newest values from an aggregate over the requested cells only, with one
+    conditional aggregate per cell (no pivot pass); a left join puts them together.
+    """
     names = names or [column_alias(f, q) for f, q in columns]
     aggs = [
         F.max(F.when(is_column(f, q), F.struct("ts", "value"))).alias(f"_{i}") for i, (f, q) in enumerate(columns)
     ]
-    return cells.groupBy("row_key").agg(*aggs).select(
-        "row_key", *[F.col(f"_{i}.value").alias(name) for i, name in enumerate(names)]
+    values = (
+        cells.where(any_column(columns))
+        .groupBy("row_key")
+        .agg(*aggs)
+        .select("row_key", *[F.col(f"_{i}.value").alias(name) for i, name in enumerate(names)])
     )
+    keys = cells.select("row_key").distinct()
+    return keys.join(values, "row_key", "left")
 
 
 def qualifier_stats(cells: DataFrame) -> DataFrame:
