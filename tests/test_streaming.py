@@ -43,3 +43,30 @@ def test_upsert_stream_equals_batch_upsert(spark, scratch):
     got = rows(read_upserted(spark, start, table, 3))
     assert got == rows(C.merge_cells(start, streamed, 3))
     assert (b"k", "f", "q", 2, b"z") in got
+
+
+def test_compaction_keeps_results(spark, scratch):
+    from wordcell.streaming.upsert import compact_upserted
+    from wordcell.streaming.word_count import compact_word_counts
+
+    start = spark.createDataFrame([(b"k", "f", "q", 1, b"s1")], C.CELL_SCHEMA)
+    streamed = spark.createDataFrame([(b"k", "f", "q", t, b"v%d" % t) for t in (2, 3, 4, 5)], C.CELL_SCHEMA)
+    source, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    streamed.where(F.col("ts") <= 3).write.parquet(f"{source}/a")
+    start_cell_upsert(spark, f"{source}/*", table, ckpt).awaitTermination()
+    upto = compact_upserted(spark, start, table, f"{scratch}/snap")
+    streamed.where(F.col("ts") > 3).write.parquet(f"{source}/b")
+    start_cell_upsert(spark, f"{source}/*", table, ckpt).awaitTermination()
+    got = rows(read_upserted(spark, spark.read.parquet(f"{scratch}/snap"), table, 3, after_batch=upto))
+    assert got == rows(C.merge_cells(start, streamed, 3))
+
+    lines = spark.createDataFrame([(i, f"w{i % 4} 北京") for i in range(20)], "line_id long, line string")
+    seg = Segmenter(None)
+    lsrc, ltable, lckpt = f"{scratch}/lin", f"{scratch}/ltable", f"{scratch}/lckpt"
+    lines.where(F.col("line_id") < 10).write.parquet(f"{lsrc}/a")
+    start_word_count(spark, f"{lsrc}/*", lines.schema, seg, ltable, lckpt).awaitTermination()
+    done = compact_word_counts(spark, ltable, f"{scratch}/counts")
+    lines.where(F.col("line_id") >= 10).write.parquet(f"{lsrc}/b")
+    start_word_count(spark, f"{lsrc}/*", lines.schema, seg, ltable, lckpt).awaitTermination()
+    base = spark.read.parquet(f"{scratch}/counts")
+    assert rows(read_word_counts(spark, ltable, base, after_batch=done)) == rows(word_counts(lines, "line", seg))

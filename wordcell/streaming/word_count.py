@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wordcell.operators.segment import Segmenter
 from wordcell.operators.tokenize import word_counts
-from wordcell.streaming.batches import commit_batch, read_batches
+from wordcell.streaming.batches import commit_batch, last_batch, read_batches
 
 COUNT_SCHEMA = "word string, cnt bigint"
 
@@ -41,10 +41,25 @@ def start_word_count(
     return writer.start()
 
 
-def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Totals over every committed batch: ``word, cnt``."""
-    return (
-        read_batches(spark, table, COUNT_SCHEMA)
-        .groupBy("word")
-        .agg(F.sum("cnt").cast("long").alias("cnt"))
-    )
+def read_word_counts(
+    spark: SparkSession, table: str, base: DataFrame | None = None, after_batch: int | None = None,
+    upto_batch: int | None = None,
+) -> DataFrame:
+    """Totals over every committed batch (after ``after_batch``), added to the
+    compacted counts ``base`` when given: ``word, cnt``."""
+    deltas = read_batches(spark, table, COUNT_SCHEMA, after_batch, upto_batch).select("word", "cnt")
+    if base is not None:
+        deltas = base.select("word", "cnt").unionByName(deltas)
+    return deltas.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
+
+
+def compact_word_counts(
+    spark: SparkSession, table: str, output: str, base: DataFrame | None = None, after_batch: int | None = None
+) -> int | None:
+    """Write the totals so far to the new location ``output`` and return the last
+    batch id they include; later reads pass ``base=spark.read.parquet(output)``
+    and ``after_batch=<that id>``."""
+    upto = last_batch(spark, table, COUNT_SCHEMA)
+    totals = read_word_counts(spark, table, base, after_batch, upto)
+    totals.write.mode("errorifexists").option("compression", "zstd").parquet(output)
+    return upto
