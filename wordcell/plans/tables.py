@@ -99,6 +99,23 @@ def copy_table(spark: SparkSession, root: str, max_versions: int = 3, output: st
     return write_new_table(spark, merged, output, [table_path(root, SOURCE), table_path(root, TARGET)])
 
 
+def copy_table_columns(
+    spark: SparkSession,
+    root: str,
+    columns: str = "information:name,information:city",
+    max_versions: int = 3,
+    output: str | None = None,
+) -> DataFrame:
+    """Copy only the listed ``family:qualifier`` columns of student into cstudent:
+    the newest version of each listed source cell is merged into the target,
+    which keeps all its other cells; written to a new location."""
+    pairs = C.parse_columns(columns)
+    output = output or scratch_path(spark, "cstudent")
+    source = student(spark, root).where(C.any_column(pairs))
+    merged = C.copy_cells(source, cstudent(spark, root), max_versions)
+    return write_new_table(spark, merged, output, [table_path(root, SOURCE), table_path(root, TARGET)])
+
+
 def copy_table_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Student cells whose newest value will not be newest in cstudent after a copy."""
     return C.copy_conflicts(student(spark, root), cstudent(spark, root))
