@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from wordcell.operators import files as FS
 from wordcell.sinks.text import read_key_value_text, write_key_value_text, write_lines_if_absent
