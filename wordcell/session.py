@@ -10,10 +10,17 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Keys an object-hash aggregate (``collect_list`` of a run's dictionary
+# occurrences) keeps in memory per task before it falls back to sorting. Spark's
+# default of 128 makes the segmentation regroup sort almost always; 16,384 keys
+# of short occurrence lists stay small, and larger groups still fall back.
+OBJECT_AGG_FALLBACK_KEYS = 16384
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "wordcell") -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE with skew-join
-    splitting, UTC session time, no web UI. On a cluster, pass the cluster master."""
+    splitting, UTC session time, no web UI, and a hash-based regroup for CJK
+    segmentation. On a cluster, pass the cluster master."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -24,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(OBJECT_AGG_FALLBACK_KEYS))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
