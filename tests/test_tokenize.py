@@ -115,3 +115,22 @@ def test_large_dictionary_path_uses_a_shuffle_join(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert got == dict(Counter(t for _, toks in CJK_CASES for t in toks))
+
+
+@pytest.mark.parametrize("fallback", ["1", "16384"])
+def test_segmentation_regroup_same_with_sort_or_hash_aggregate(spark, fallback):
+    # A threshold of 1 makes the occurrence regroup fall back to sorting at once,
+    # as it does on tasks holding many runs; 16384 keeps it a hash aggregate.
+    texts = [t for t, _ in CJK_CASES] * 3 + ["北京大学中华人民共和国", "我", "", None]
+    expected = Counter(t for _, toks in CJK_CASES for t in toks * 3)
+    expected.update(["北京", "北京大学", "大学", "中华人民共和国", "中华", "华人", "人民", "共和国", "我"])
+    key = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    spark.conf.set(key, fallback)
+    try:
+        seg = Segmenter(_dictionary(spark, DICTIONARY))
+        got = {r["word"]: r["cnt"] for r in word_counts(_lines(spark, texts), "line", seg).collect()}
+        per_line = cjk_token_counts(_lines(spark, texts), ["line_id"], "line", seg).collect()
+    finally:
+        spark.conf.unset(key)
+    assert got == dict(expected)
+    assert sum(r["n"] for r in per_line) == sum(expected.values())
