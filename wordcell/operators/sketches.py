@@ -44,8 +44,8 @@ def _misra_gries(k: int, chunk_rows: int = 200_000):
         merged = pa.concat_tables(parts).group_by("word").aggregate([("est", "sum")])
         merged = merged.select(["word", "est_sum"]).rename_columns(["word", "est"])
         if merged.num_rows > k:
-            order = pc.select_k_unstable(merged, k + 1, [("est", "descending")])
-            cut = merged["est"].take(order)[k]
+            top = pc.select_k_unstable(merged, k + 1, [("est", "descending")])
+            cut = pc.min(merged["est"].take(top))
             kept = merged.filter(pc.greater(merged["est"], cut))
             merged = pa.table({"word": kept["word"], "est": pc.subtract(kept["est"], cut)})
         return merged
