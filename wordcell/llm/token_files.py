@@ -17,60 +17,30 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordcell.llm.simple8b import pack, unpack
-from wordcell.llm.text import Numbering, ragged_take
+from wordcell.llm.text import WordIds, slices
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
 
-SEGMENT_CHARS = 4_000_000
-MAX_KNOWN_WORDS = 250_000
+SEGMENT_BYTES = 4_000_000
 
 
-class WordEncoder:
-    """Encodes texts by their distinct words.
+def _word_encoder(definition: str) -> WordIds:
+    """Valid for tokenizers that drop white space, so that no token spans it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
+    tokenizer = Tokenizer.from_str(definition)
 
-    Valid for tokenizers whose tokens never span white space and drop it. Each new word is
-    encoded once and remembered until there are too many."""
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.ids, self.offsets = Numbering(), np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids, one text after the other, and the number of ids of each text."""
-        if len(self.words) > MAX_KNOWN_WORDS:
-            self._forget()
-        known = len(self.words)
-        codes = [self.words.codes((text or "").replace("\n", " ").split(" ")) for text in texts]
-        new = self.words.items()[known:]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
-        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
-        words = np.concatenate([*codes, np.empty(0, np.int32)])
-        in_word = np.r_[0, np.cumsum(np.diff(self.offsets)[words])]
-        ends = in_word[np.cumsum([len(c) for c in codes], dtype=np.int64)] if codes else np.empty(0, np.int64)
-        return ragged_take(self.ids, self.offsets, words), np.diff(ends, prepend=0)
-
-
-def _slices(batch: pa.RecordBatch, chars: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about so many characters, at least a row each."""
-    offset = np.r_[0, np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())]
-    start = 0
-    while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(offset, offset[start] + chars, "right")) - 1)
-        yield batch.slice(start, end - start)
-        start = end
+    return WordIds(encode)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -79,10 +49,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         definition = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _word_encoder(definition)
         part, first = TaskContext.get().partitionId(), 0
-        for batch in (piece for batch in batches for piece in _slices(batch, SEGMENT_CHARS)):
-            ids, lengths = encoder.encode(batch.column("text").to_pylist())
+        for batch in (piece for batch in batches for piece in slices(batch, SEGMENT_BYTES)):
+            ids, lengths = encoder.encode([(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             lengths = lengths + 1
             row = {"part": part, "first_token": first, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": lengths, "tokens": pack(ids)}
