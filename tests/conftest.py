@@ -14,13 +14,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wordcell-tests-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="wordcell-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
@@ -32,11 +29,3 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="wordcell-case-")
-
-
-def rows(df, *cols):
-    cols = cols or df.columns
-    out = []
-    for r in df.collect():
-        out.append(tuple(bytes(r[c]) if isinstance(r[c], (bytearray, memoryview)) else r[c] for c in cols))
-    return sorted(out, key=repr)

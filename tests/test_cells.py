@@ -2,7 +2,7 @@ import pytest
 
 from wordcell.operators import cells as C
 from wordcell.plans.tables import read_column_of
-from conftest import rows
+from table_rows import rows
 
 # Rows of a small student table (row_key, family, qualifier, ts, value).
 STUDENT = [

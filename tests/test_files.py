@@ -6,7 +6,7 @@ from wordcell.operators import files as FS
 from wordcell.sinks.text import read_key_value_text, write_key_value_text, write_lines_if_absent
 from wordcell.sources.files import list_data_files
 from wordcell.sources.text import read_lines
-from conftest import rows
+from table_rows import rows
 
 LISTING = [
     ("/", True, 0), ("/t", True, 0), ("/t/a.txt", False, 12), ("/t/sub", True, 0), ("/t/sub/b.txt", False, 2),

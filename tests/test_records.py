@@ -2,7 +2,7 @@ import datetime
 
 from wordcell.operators.records import records_to_cells, rejected_records
 from wordcell.plans.records import FIELDS
-from conftest import rows
+from table_rows import rows
 
 SCHEMA = ("student_no string, name string, gender string, city string, class_name string, email string, "
           "phone string, birth_date date, updated_at timestamp")

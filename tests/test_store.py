@@ -1,6 +1,6 @@
 from wordcell.operators import cells as C
 from wordcell.sinks.tables import CellStore
-from conftest import rows
+from table_rows import rows
 
 
 def test_store_create_replace_append_read(spark, scratch):

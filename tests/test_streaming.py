@@ -8,7 +8,7 @@ from wordcell.operators.segment import Segmenter, dictionary_words
 from wordcell.operators.tokenize import word_counts
 from wordcell.streaming.upsert import read_upserted, start_cell_upsert
 from wordcell.streaming.word_count import read_word_counts, start_word_count
-from conftest import rows
+from table_rows import rows
 
 
 def _write_batches(spark, df, folder, pieces):

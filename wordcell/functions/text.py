@@ -45,7 +45,7 @@ CJK_WORD = f"^[{CJK_CLASS}]+$"
 _ALPHA_OR_NUM = f"^(?:{ALPHA}|{NUM})$"
 
 # Dictionary entries are trimmed of control characters, spaces and the BOM.
-_EDGE_JUNK = r"^[\x00-\x20\x{FEFF}]+|[\x00-\x20\x{FEFF}]+$"
+_EDGE_JUNK = r"^[\x00-\x20\x{FEFF}]+|[\x00-\x20\x{FEFF}]+\z"
 
 
 def normalize_text(col: Column | str) -> Column:

@@ -38,9 +38,11 @@ def _misra_gries(k: int, chunk_rows: int = 200_000):
     """
 
     def fold(counters: pa.Table | None, pending: list[pa.RecordBatch]) -> pa.Table:
-        parts = [pa.Table.from_batches(pending).select(["word", "w"]).rename_columns(["word", "est"])]
+        new = pa.Table.from_batches(pending)
+        # Built by name, so that both tables have one schema whatever the input's nullability.
+        parts = [pa.table({"word": new["word"], "est": new["w"]})]
         if counters is not None:
-            parts.append(counters)
+            parts.append(pa.table({"word": counters["word"], "est": counters["est"]}))
         merged = pa.concat_tables(parts).group_by("word").aggregate([("est", "sum")])
         merged = merged.select(["word", "est_sum"]).rename_columns(["word", "est"])
         if merged.num_rows > k:

@@ -47,10 +47,12 @@ def _cjk_line_tokens(rows: DataFrame, ids: list[str], text_col: str, segmenter:
         return rows.select(*ids, F.explode(cjk_chars(norm)).alias("token"))
     line_runs = rows.select(*ids, F.explode(cjk_runs(norm)).alias("run"))
     distinct_runs = line_runs.select("run").distinct()
+    # The second key gives both sides a shuffle of the join's own, whose hot partitions Spark can split.
+    run_hash = F.xxhash64("run").alias("_hash")
     segmented = segmenter.segment(distinct_runs, keys=["run"]).select(
-        "run", F.concat("words", "singles").alias("_tokens")
+        "run", run_hash, F.concat("words", "singles").alias("_tokens")
     )
-    return line_runs.join(segmented, "run").select(*ids, F.explode("_tokens").alias("token"))
+    return line_runs.select("*", run_hash).join(segmented, ["run", "_hash"]).select(*ids, F.explode("_tokens").alias("token"))
 
 
 def cjk_token_counts(rows: DataFrame, ids: list[str], text_col: str, segmenter: Segmenter) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordcell.operators.cells import merge_cells
 from wordcell.operators.partitioning import spread
 from wordcell.operators.segment import Segmenter, dictionary_words
 from wordcell.operators.sketches import distinct_estimate, heavy_hitters
@@ -15,14 +16,16 @@ from wordcell.operators.tokenize import (
     raw_token_stream,
     token_counts,
     uncovered_char_counts,
-    weighted_tokens,
     word_counts,
 )
 from wordcell.session import scratch_path
+from wordcell.plans.tables import write_new_table
 from wordcell.sinks.tables import CellStore, decimal_cells
 from wordcell.sinks.text import read_key_value_text, write_key_value_text
-from wordcell.sources.warehouse import read_table
-from wordcell.functions.binary import decode_utf8
+from wordcell.sources.text import read_lines
+from wordcell.sources.warehouse import read_table, table_path
+from wordcell.functions.binary import decode_utf8, utf8
+from wordcell.functions.text import latin_tokens, normalize_text
 
 CORPUS = "text_lines"
 DICTIONARY = "segment_dict"
@@ -45,7 +48,8 @@ def segmenter(spark: SparkSession, root: str) -> Segmenter:
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Letter and digit tokens of ``documents.text``, counted: ``word, cnt``."""
     docs = spread(read_table(spark, root, "documents").select("text"))
-    return word_counts(docs, "text", Segmenter(None)).select("word", "cnt")
+    words = docs.select(F.explode(latin_tokens(normalize_text("text"))).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def tokenize_latin(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +82,15 @@ def word_count(spark: SparkSession, root: str, output: str | None = None) -> Dat
     return read_key_value_text(spark, output, "word", "cnt")
 
 
+def word_count_folder(spark: SparkSession, source: str, output: str, dictionary: DataFrame) -> DataFrame:
+    """Count the tokens of all text files directly in folder ``source`` with a word
+    list ``dictionary (word)``, write ``word TAB cnt`` lines sorted by word to the new
+    folder ``output`` (failing if it exists) and return them read back."""
+    counts = word_counts(spread(read_lines(spark, source)), "value", Segmenter(dictionary_words(dictionary)))
+    write_key_value_text(counts, output, "word", "cnt")
+    return read_key_value_text(spark, output, "word", "cnt")
+
+
 def word_count_no_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Corpus counts with every CJK character as its own word: ``word, cnt``."""
     return word_counts(corpus(spark, root), "line", Segmenter(None))
@@ -106,6 +119,29 @@ def wordcount_from_table(cells: DataFrame) -> DataFrame:
     return newest.select(decode_utf8("row_key").alias("word"), decode_utf8("value").cast("long").alias("cnt"))
 
 
+def word_count_table_merge(
+    spark: SparkSession, root: str, write_ts: int = 1735689600000, output: str | None = None
+) -> DataFrame:
+    """Add the corpus counts to table wordcount: each counted word gets a new ``f:c``
+    cell holding its newest count there (0 if it has none in decimal digits) plus the
+    corpus count. Three versions stay per cell; the table is written to a new location."""
+    cells = read_table(spark, root, "wordcount_cells")
+    known = cells.where("family = 'f' and qualifier = 'c'").groupBy("row_key").agg(F.max(F.struct("ts", "value")).alias("n"))
+    digits = F.col("n.value").cast("string")
+    old = F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint"))
+    counted = word_count_frame(spark, root).select(utf8("word").alias("row_key"), "cnt")
+    total = F.coalesce(old, F.lit(0)) + F.col("cnt")
+    batch = counted.join(known, "row_key", "left").select(
+        "row_key", F.lit("f").alias("family"), F.lit("c").alias("qualifier"), F.lit(write_ts).cast("bigint").alias("ts"),
+        utf8(total.cast("string")).alias("value"),
+    )
+    output = output or scratch_path(spark, "wordcount")
+    # An upsert lets the greater of two values at one time win; here the new count does.
+    key = ["row_key", "family", "qualifier", "ts"]
+    others = cells.join(batch.select(*key), key, "left_anti")
+    return write_new_table(spark, merge_cells(others, batch, 3), output, [table_path(root, "wordcount_cells")])
+
+
 def wordcount_table_read(spark: SparkSession, root: str, write_ts: int = 1735689600000) -> DataFrame:
     """Write the word-count table, then read it back as ``word, cnt``."""
     return wordcount_from_table(word_count_table(spark, root, write_ts=write_ts))
@@ -141,7 +177,7 @@ def uncovered_cjk_chars(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct corpus words (HyperLogLog++, 1% standard error)."""
-    return distinct_estimate(weighted_tokens(corpus(spark, root), "line", segmenter(spark, root)))
+    return distinct_estimate(raw_token_stream(corpus(spark, root), "line", segmenter(spark, root)))
 
 
 def approx_top_words(spark: SparkSession, root: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:

@@ -3,7 +3,6 @@ locations under the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,10 +16,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 OBJECT_AGG_FALLBACK_KEYS = 16384
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "wordcell") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "wordcell",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE with skew-join
     splitting, UTC session time, no web UI, and a hash-based regroup for CJK
-    segmentation. On a cluster, pass the cluster master."""
+    segmentation. On a cluster, pass the cluster master. ``checkpoint_dir`` is the shared
+    folder for what jobs write; without it Spark's own setting holds."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -33,29 +34,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(OBJECT_AGG_FALLBACK_KEYS))
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    When the setting is absent on a local master (tests, a laptop) a private
-    temporary folder is created and registered; on a cluster an absent setting is
-    an error, because a machine-local folder would not survive executor loss.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``. Without that
+    setting it is an error: a folder of one machine would not survive its loss."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="wordcell-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder that all executors share")
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -31,7 +31,9 @@ _PROPERTIES_SCHEMA = "generation string, families string, max_versions int, comp
 
 
 def sorted_by_row_key(cells: DataFrame) -> DataFrame:
-    return cells_of(cells).repartitionByRange("row_key").sortWithinPartitions("row_key")
+    """In row-key order; the whole coordinate splits the ranges, so that several tasks share a large row."""
+    order = ["row_key", "family", "qualifier", "ts"]
+    return cells_of(cells).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 class CellStore:
