@@ -99,7 +99,7 @@ def repeated_passages(documents: DataFrame, min_chars: int = 100) -> DataFrame:
 def without_copies(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut from ``text`` in all documents but the first that has them."""
     spans = passages.where("not is_first").groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("start").cast("bigint"), F.col("end").cast("bigint")))).alias("spans")
+        F.array_sort(F.collect_list(F.expr("struct(bigint(start) as start, bigint(end) as end)"))).alias("spans")
     )
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("key"))
     joined = rows.join(spans, rows["key"] == spans["doc_id"], "left")

@@ -7,7 +7,8 @@ may be toxic too. A logistic classifier over word presence minimises
 
 where ``prior`` is the share of toxic texts. The second term estimates the risk on
 clean texts; when it turns negative the classifier has begun to memorise the
-unlabelled texts, and the step goes the other way.
+unlabelled texts, and the step goes the other way. The loss is the sigmoid's, which is
+bounded, so a few high scores can't drive that estimate down.
 
 Null and empty texts hold no words and get the score of a text without evidence.
 Without any toxic example every text gets the (floored) prior.
@@ -68,7 +69,7 @@ def _informative(toxic: np.ndarray, unlabelled: np.ndarray, n_toxic: int, n_unla
 
 
 def minimise_risk(
-    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4
+    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-5
 ) -> np.ndarray:
     """Weights, the bias last, that minimise the non-negative risk estimate (Adam, full batch)."""
     toxic = np.hstack([toxic, np.ones((len(toxic), 1), toxic.dtype)])
@@ -79,12 +80,11 @@ def minimise_risk(
     for step in range(1, steps + 1):
         on_toxic, on_unlabelled = toxic @ weights, unlabelled @ weights
         p_toxic, p_unlabelled = 1 / (1 + np.exp(-on_toxic)), 1 / (1 + np.exp(-on_unlabelled))
-        clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_toxic).mean()
-        clean_slope = p_unlabelled @ unlabelled / len(unlabelled) - prior * (p_toxic @ toxic) / len(toxic)
-        if clean_risk >= 0:
-            slope = clean_slope - prior * ((1 - p_toxic) @ toxic) / len(toxic)
-        else:
-            slope = -clean_slope
+        clean_risk = p_unlabelled.mean() - prior * p_toxic.mean()
+        steep_toxic, steep_unlabelled = p_toxic * (1 - p_toxic), p_unlabelled * (1 - p_unlabelled)
+        toxic_slope = prior * (steep_toxic @ toxic) / len(toxic)
+        clean_slope = steep_unlabelled @ unlabelled / len(unlabelled) - toxic_slope
+        slope = clean_slope - toxic_slope if clean_risk >= 0 else -clean_slope
         slope[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
