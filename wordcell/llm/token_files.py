@@ -12,7 +12,9 @@ that share a ``doc_id`` are ordered by text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,19 +30,48 @@ from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
 
 SEGMENT_BYTES = 4_000_000
+_STOP = re.compile(r"(?<=[a-z])([.,])(?= |$)")
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
+@lru_cache(maxsize=1)
 def _word_encoder(definition: str) -> WordIds:
-    """Valid for tokenizers that drop white space, so that no token spans it."""
+    """Remembers words from task to task. Valid for tokenizers that fold case, drop white space and
+    mark the last token of a word, so that no token spans two words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
     tokenizer = Tokenizer.from_str(definition)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
-    return WordIds(encode)
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words of small letters only have one last token each, so many can be encoded as one text.
+        plain = np.fromiter((_LETTERS.fullmatch(word) is not None for word in words), bool, len(words))
+        letters = [word for word, is_plain in zip(words, plain) if is_plain]
+        joined, _ = encode_texts([" ".join(letters[i : i + 500]) for i in range(0, len(letters), 500)])
+        others, lengths = encode_texts([word for word, is_plain in zip(words, plain) if not is_plain])
+        size = np.empty(len(words), np.int64)
+        size[plain], size[~plain] = np.diff(np.flatnonzero(ends_word[joined]), prepend=-1), lengths
+        from_joined = np.repeat(plain, size)
+        ids = np.empty(len(from_joined), np.uint32)
+        ids[from_joined], ids[~from_joined] = joined, others
+        return ids, size
+
+    return WordIds(encode, most=700_000)
+
+
+def _words(text: str | None) -> list[str]:
+    """The text in parts that can be encoded one by one, as alike as possible: ASCII letters are
+    folded, and a full stop or comma after a word stands alone. Texts that may hold special
+    tokens, which are told by case, are only split."""
+    text = (text or "").replace("\n", " ")
+    if "<|" not in text:
+        text = _STOP.sub(r" \1", text.encode().lower().decode())
+    return text.split(" ")
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -52,7 +83,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         encoder = _word_encoder(definition)
         part, first = TaskContext.get().partitionId(), 0
         for batch in (piece for batch in batches for piece in slices(batch, SEGMENT_BYTES)):
-            ids, lengths = encoder.encode([(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()])
+            ids, lengths = encoder.encode([_words(text) for text in batch.column("text").to_pylist()])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             lengths = lengths + 1
             row = {"part": part, "first_token": first, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": lengths, "tokens": pack(ids)}
