@@ -27,7 +27,8 @@ def _selectors(values: np.ndarray) -> np.ndarray:
     n = len(values)
     position = np.arange(n, dtype=np.int32)
     block_end = np.minimum((position // BLOCK + 1) * BLOCK, n).astype(np.int32)
-    narrowest = np.searchsorted(np.uint64(1) << BITS[:ESCAPE].astype(np.uint64), values, "right")
+    # The exponent is the number of bits; rounding can only raise it, for values of over 53 bits.
+    narrowest = np.searchsorted(BITS[:ESCAPE], np.arange(66)).astype(np.int8)[np.frexp(values.astype(np.float64))[1]]
     chosen = np.full(n, ESCAPE, np.int8)
     for selector in range(int(narrowest.max()), int(narrowest.min()) - 1, -1):
         if selector == ESCAPE:

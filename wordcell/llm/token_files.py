@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from wordcell.llm.simple8b import pack, unpack
 from wordcell.llm.text import WordIds, slices
@@ -30,30 +31,35 @@ from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
 
 SEGMENT_BYTES = 4_000_000
-_STOP = re.compile(r"(?<=[a-z])([.,])(?= |$)")
+_STOP = re.compile(r"([a-z])([.,]) ")
 _LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 @lru_cache(maxsize=1)
 def _word_encoder(definition: str) -> WordIds:
-    """Remembers words from task to task. Valid for tokenizers that fold case, drop white space and
-    mark the last token of a word, so that no token spans two words."""
+    """Remembers words from task to task. Valid for byte-level tokenizers that fold case, drop white
+    space and mark the last token of a word, so that no token spans two words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
     tokenizer = Tokenizer.from_str(definition)
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    # Words of small letters need no normalising and are split at spaces alone.
+    plain_tokenizer = Tokenizer.from_str(definition)
+    plain_tokenizer.normalizer = None
+    plain_tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def encode_texts(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Words of small letters only have one last token each, so many can be encoded as one text.
+        # Such words have one last token each, so many can be encoded as one text.
         plain = np.fromiter((_LETTERS.fullmatch(word) is not None for word in words), bool, len(words))
         letters = [word for word, is_plain in zip(words, plain) if is_plain]
-        joined, _ = encode_texts([" ".join(letters[i : i + 500]) for i in range(0, len(letters), 500)])
-        others, lengths = encode_texts([word for word, is_plain in zip(words, plain) if not is_plain])
+        joined, _ = encode_texts(plain_tokenizer, [" ".join(letters[i : i + 500]) for i in range(0, len(letters), 500)])
+        others, lengths = encode_texts(tokenizer, [word for word, is_plain in zip(words, plain) if not is_plain])
         size = np.empty(len(words), np.int64)
         size[plain], size[~plain] = np.diff(np.flatnonzero(ends_word[joined]), prepend=-1), lengths
         from_joined = np.repeat(plain, size)
@@ -70,7 +76,7 @@ def _words(text: str | None) -> list[str]:
     tokens, which are told by case, are only split."""
     text = (text or "").replace("\n", " ")
     if "<|" not in text:
-        text = _STOP.sub(r" \1", text.encode().lower().decode())
+        text = _STOP.sub(r"\1 \2 ", text.encode().lower().decode())
     return text.split(" ")
 
 
