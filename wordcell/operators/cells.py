@@ -87,10 +87,10 @@ def newest(ts: Column | str = "ts", value: Column | str = "value") -> Column:
     return F.max(F.struct(F.col(ts) if isinstance(ts, str) else ts, F.col(value) if isinstance(value, str) else value))
 
 
-def collapse_versions(cells: DataFrame) -> DataFrame:
-    """One row per coordinate and ``ts``: repeated cells count once and same-ts
-    values collapse to the greatest."""
-    return cells.groupBy(*COORD, "ts").agg(F.max("value").alias("value"))
+def collapse_versions(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per coordinate and ``ts`` (and value of the columns ``by``): repeated cells
+    count once and same-ts values collapse to the greatest."""
+    return cells.groupBy(*by, *COORD, "ts").agg(F.max("value").alias("value"))
 
 
 def table_scan(cells: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcell.functions.binary import epoch_millis
-from wordcell.operators.cells import collapse_versions
+from wordcell.operators.cells import COORD, collapse_versions
 
 
 def key_problem(key_col: str):
@@ -26,29 +26,56 @@ def records_to_cells(
     family: str,
     fields: dict[str, str],
     ts_col: str,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One cell per non-null field of every record with a usable key.
 
     ``fields`` maps qualifier to source column; values are the text's UTF-8 bytes
     (dates in ISO form), nothing trimmed or case-folded. ``ts`` is ``ts_col`` in
     epoch milliseconds. Repeated records give one cell per coordinate; same-ts
-    values collapse to the greatest.
+    values collapse to the greatest. Columns in ``by`` come first in the result and
+    keep records apart, so that each of their values gets its own cells.
     """
     usable = records.where(key_problem(key_col).isNull())
     entries = F.array(
         *[F.struct(F.lit(q).alias("qualifier"), F.col(c).cast("string").alias("text")) for q, c in fields.items()]
     )
     cells = usable.select(
+        *by,
         F.col(key_col).cast("binary").alias("row_key"),
         epoch_millis(ts_col).alias("ts"),
         F.inline(entries),
     ).where(F.col("text").isNotNull())
     return collapse_versions(
         cells.select(
+            *by,
             "row_key",
             F.lit(family).alias("family"),
             "qualifier",
             "ts",
             F.col("text").cast("binary").alias("value"),
-        )
-    ).select("row_key", "family", "qualifier", "ts", "value")
+        ),
+        by,
+    ).select(*by, "row_key", "family", "qualifier", "ts", "value")
+
+
+def batch_changes(target: DataFrame, batches: DataFrame, batch: str) -> DataFrame:
+    """What each batch of cells changes when the batches are loaded into ``target`` in ascending order.
+
+    ``batches`` holds cells with their ``batch``, one per coordinate and ``ts`` in each. A cell is
+    compared with the value that its coordinate and ``ts`` had just before: the one an earlier batch
+    left there, or else the target's. Returns ``batch, cells, added, replaced, unchanged``."""
+    before = collapse_versions(target).withColumn(batch, F.lit(None).cast(batches.schema[batch].dataType))
+    in_order = Window.partitionBy(*COORD, "ts").orderBy(F.col(batch).asc_nulls_first())
+    compared = before.unionByName(batches).withColumn("_old", F.lag("value").over(in_order)).where(F.col(batch).isNotNull())
+    return compared.groupBy(batch).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("_old").isNull()).alias("added"),
+        F.count_if(F.col("_old") != F.col("value")).alias("replaced"),
+        F.count_if(F.col("_old") == F.col("value")).alias("unchanged"),
+    )
+
+
+def last_batch_wins(batches: DataFrame, batch: str) -> DataFrame:
+    """The cells that remain of all batches: at each coordinate and ``ts`` the one of the latest batch."""
+    return batches.groupBy(*COORD, "ts").agg(F.max_by("value", batch).alias("value"))

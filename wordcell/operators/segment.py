@@ -72,16 +72,21 @@ class Segmenter:
         self.words = F.broadcast(words) if stats["bytes"] <= BROADCAST_DICTIONARY_BYTES else words
 
     def segment(self, runs: DataFrame, keys: list[str], run_col: str = "run", active: str | None = None) -> DataFrame:
-        """Add ``words`` (dictionary occurrences) and ``singles`` (uncovered
-        characters) to each row of ``runs``; ``keys`` identify a row uniquely and
+        """Add ``words`` (dictionary occurrences), ``singles`` (uncovered characters) and
+        ``gaps`` (longest stretches of them) to each row of ``runs``; ``keys`` identify a row uniquely and
         should be the columns ``runs`` is partitioned by. Rows whose ``active``
-        column is false pass through with both arrays empty, so other rows can
+        column is false pass through with the arrays empty, so other rows can
         share the plan without a second scan of their source."""
         run = F.col(run_col)
         on = F.lit(True) if active is None else F.col(active)
         empty = F.array().cast("array<string>")
         if self.words is None:
-            return runs.withColumn("words", empty).withColumn("singles", F.when(on, cjk_chars(run)).otherwise(empty))
+            return runs.select(
+                "*",
+                empty.alias("words"),
+                F.when(on, cjk_chars(run)).otherwise(empty).alias("singles"),
+                F.when(on, F.array(run)).otherwise(empty).alias("gaps"),
+            )
         # Candidates multiply each run's size by the number of word lengths, which
         # the adaptive planner cannot foresee when it coalesces the small shuffle
         # output of distinct runs into few tasks. A hash repartition with an
@@ -121,9 +126,18 @@ class Segmenter:
         )
         covered = F.array_distinct(F.flatten(F.transform("_occ", lambda o: F.sequence(o["s"], o["s"] + o["l"] - 1))))
         uncovered = F.array_except(F.sequence(F.lit(0), F.char_length(run) - 1), covered)
+
+        def stretches(positions):
+            # A space goes before each character that does not follow the one before it.
+            follows = lambda p, i: F.get(positions, i - 1) == p - 1
+            spaced = F.transform(positions, lambda p, i: F.concat(F.when(follows(p, i), "").otherwise(" "), F.substring(run, p + 1, 1)))
+            return F.filter(F.split(F.array_join(spaced, ""), " "), lambda gap: gap != "")
+
         return grouped.select(
             *keys,
             *others,
             F.transform("_occ", lambda o: o["w"]).alias("words"),
             F.when(on, F.transform(uncovered, lambda p: F.substring(run, p + 1, 1))).otherwise(empty).alias("singles"),
+            # The one-element array binds the positions once for all the look-ups in them.
+            F.when(on, F.transform(F.array(uncovered), stretches)[0]).otherwise(empty).alias("gaps"),
         )

@@ -114,6 +114,20 @@ def uncovered_char_counts(rows: DataFrame, text_col: str, segmenter: Segmenter)
     )
 
 
+def uncovered_strings(rows: DataFrame, group: str, text_col: str, segmenter: Segmenter) -> DataFrame:
+    """Longest strings of two or more adjacent CJK characters that no dictionary word covers:
+    ``candidate, cnt, groups``, with their occurrences and the number of ``group`` values that have them."""
+    runs = normalized(rows, [group], text_col).select(group, F.explode(cjk_runs(F.col(NORM))).alias("run"))
+    counted = runs.groupBy("run", group).agg(F.count(F.lit(1)).alias("w"))
+    gaps = segmenter.segment(runs.select("run").distinct(), keys=["run"]).select(
+        "run", F.xxhash64("run").alias("_hash"), F.filter("gaps", lambda gap: F.char_length(gap) > 1).alias("gaps")
+    )
+    # The second key gives both sides a shuffle of the join's own, whose hot partitions Spark can split.
+    found = counted.withColumn("_hash", F.xxhash64("run")).join(gaps.where(F.size("gaps") > 0), ["run", "_hash"])
+    per_group = found.select(group, "w", F.explode("gaps").alias("candidate")).groupBy("candidate", group).agg(F.sum("w").alias("w"))
+    return per_group.groupBy("candidate").agg(F.sum("w").alias("cnt"), F.count(F.lit(1)).alias("groups"))
+
+
 def raw_token_stream(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFrame:
     """The token multiset as ``word, w`` rows without counting words first: Latin
     tokens straight from each row (w = 1); CJK tokens from each distinct run,

@@ -1,11 +1,13 @@
-"""Loading the registrar export ``student_records`` into table student."""
+"""Loading the registrar exports ``student_records`` and ``student_exports`` into table student."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordcell.operators.cells import merge_cells
-from wordcell.operators.records import rejected_records, records_to_cells as to_cells
+from wordcell.operators.records import batch_changes, key_problem, last_batch_wins, rejected_records
+from wordcell.operators.records import records_to_cells as to_cells
 from wordcell.plans.tables import write_new_table
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table, table_path
@@ -55,3 +57,28 @@ def records_bulk_load(spark: SparkSession, root: str, max_versions: int = 3, out
     output = output or scratch_path(spark, "student")
     merged = merge_cells(read_table(spark, root, "student_cells"), records_to_cells(spark, root), max_versions)
     return write_new_table(spark, merged, output, [table_path(root, "student_cells"), table_path(root, "student_records")])
+
+
+def records_batch_load(
+    spark: SparkSession,
+    root: str,
+    max_versions: int = 3,
+    output: str | None = None,
+    quarantine_location: str | None = None,
+) -> DataFrame:
+    """Load the registrar's export batches into table student in ascending order and report what each
+    changed: ``batch_id, records, rejected, cells, added, replaced, unchanged``.
+
+    The loaded table, in which the latest batch wins, goes to the new location ``output``, and records
+    without a student number go to a quarantine with their batch."""
+    exports = read_table(spark, root, "student_exports")
+    rejected_records(exports, KEY).write.parquet(quarantine_location or scratch_path(spark, "student_exports_quarantine"))
+    cells = to_cells(exports, KEY, FAMILY, FIELDS, "updated_at", by=("batch_id",)).checkpoint()
+    student = read_table(spark, root, "student_cells")
+    loaded = merge_cells(student, last_batch_wins(cells, "batch_id"), max_versions)
+    inputs = [table_path(root, "student_cells"), table_path(root, "student_exports")]
+    write_new_table(spark, loaded, output or scratch_path(spark, "student"), inputs)
+    totals = exports.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(key_problem(KEY).isNotNull()).alias("rejected")
+    )
+    return totals.join(batch_changes(student, cells, "batch_id"), "batch_id", "left").na.fill(0)

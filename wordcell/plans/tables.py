@@ -91,12 +91,29 @@ def write_new_table(spark: SparkSession, cells: DataFrame, output: str, inputs:
     return spark.read.parquet(output)
 
 
+def copy_named_tables(
+    spark: SparkSession,
+    root: str,
+    source: str = "cstudent",
+    target: str = "student",
+    max_versions: int = 3,
+    output: str | None = None,
+) -> DataFrame:
+    """Merge the newest version of every cell of table ``source`` into table ``target``, keeping
+    ``max_versions`` per cell, and write the result to a new location. A missing target counts as
+    empty; a missing source is an error."""
+    output = output or scratch_path(spark, target)
+    merged = C.copy_cells(
+        read_table(spark, root, f"{source}_cells"),
+        read_table_or_empty(spark, root, f"{target}_cells", C.CELL_SCHEMA),
+        max_versions,
+    )
+    return write_new_table(spark, merged, output, [table_path(root, f"{name}_cells") for name in (source, target)])
+
+
 def copy_table(spark: SparkSession, root: str, max_versions: int = 3, output: str | None = None) -> DataFrame:
-    """Merge the newest version of every student cell into cstudent, keeping
-    ``max_versions`` per cell, and write the result to a new location."""
-    output = output or scratch_path(spark, "cstudent")
-    merged = C.copy_cells(student(spark, root), cstudent(spark, root), max_versions)
-    return write_new_table(spark, merged, output, [table_path(root, SOURCE), table_path(root, TARGET)])
+    """Copy table student into cstudent; see ``copy_named_tables``."""
+    return copy_named_tables(spark, root, "student", "cstudent", max_versions, output)
 
 
 def copy_table_columns(

@@ -16,6 +16,7 @@ from wordcell.operators.tokenize import (
     raw_token_stream,
     token_counts,
     uncovered_char_counts,
+    uncovered_strings,
     word_counts,
 )
 from wordcell.session import scratch_path
@@ -162,6 +163,21 @@ def word_file_frequency(spark: SparkSession, root: str) -> DataFrame:
     ).withColumnRenamed("token", "word")
 
 
+def file_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best characterise each file: ``file_path, rank, word, n, weight``.
+
+    The weight is ``n * ln(files / files with the word)``; words of every file have none. Ties are
+    broken by word."""
+    counts = word_count_by_file(spark, root).withColumnRenamed("cnt", "n").checkpoint()
+    n_files = read_table(spark, root, CORPUS).agg(F.count_distinct("file_path")).first()[0]
+    spread_of = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < n_files)
+    weight = F.round(F.col("n") * F.ln(F.lit(n_files) / F.col("files")), 6)
+    weighted = counts.join(spread_of, "word").withColumn("weight", weight).where("weight > 0")
+    best_first = Window.partitionBy("file_path").orderBy(F.col("weight").desc(), "word")
+    ranked = weighted.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("file_path", "rank", "word", "n", "weight")
+
+
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: ``rank, word, cnt``, ties broken by word."""
     counts = word_count_frame(spark, root)
@@ -175,6 +191,13 @@ def uncovered_cjk_chars(spark: SparkSession, root: str) -> DataFrame:
     return uncovered_char_counts(corpus(spark, root), "line", segmenter(spark, root))
 
 
+def dictionary_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Strings the dictionary may lack: two or more adjacent CJK characters that none of its words
+    covers, with their occurrences and files: ``candidate, cnt, files``."""
+    found = uncovered_strings(corpus(spark, root), "file_path", "line", segmenter(spark, root))
+    return found.withColumnRenamed("groups", "files")
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct corpus words (HyperLogLog++, 1% standard error)."""
     return distinct_estimate(raw_token_stream(corpus(spark, root), "line", segmenter(spark, root)))
