@@ -250,6 +250,25 @@ def test_repeated_passages_are_found_and_cut(spark, odd, empty):
     assert substrings.repeated_passages(empty).count() == 0
 
 
+def test_a_very_common_chunk_is_split_among_tasks(spark):
+    passage = prose(40)
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text")).repartition(8)
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        found = substrings.repeated_passages(documents)
+        assert len(found.collect()) == 3000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+
+
 def test_chunks_cover_each_text_and_resist_insertions():
     texts = [None, "", "é" * 40, prose(300), "a"]
     owner, number, start, end, digest = substrings.chunk_texts(texts)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordcell.llm.joins import join_hot_keys
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; the component is its smallest node.
@@ -20,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        large = join_hot_keys(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        small = join_hot_keys(large, least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = small.union(least.select("a", F.col("root").alias("b"))).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -18,6 +18,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.spans import replace_spans
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
@@ -109,7 +110,7 @@ def blob_findings(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
 def redact_secrets(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with the secrets the ledger knows blotted out of ``text``; all else as it was."""
     rows = documents.select(F.struct("*").alias("document"), blob_id(F.col("text")).alias("blob"))
-    joined = rows.join(blob_findings(ledger, rules), "blob", "left")
+    joined = join_hot_keys(rows, blob_findings(ledger, rules), "blob", "left")
     text = F.col("document.text")
     clean = F.when(F.col("spans").isNull(), text).otherwise(replace_spans(text, F.col("spans"), mark))
     return joined.select(
@@ -132,7 +133,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     ledger = scan_into_ledger(documents, scratch_path(spark, "secret-ledger"))
     paths = documents.select("doc_id", blob_id(F.col("text")).alias("blob"))
-    found = paths.join(blob_findings(ledger), "blob", "left")
+    found = join_hot_keys(paths, blob_findings(ledger), "blob", "left")
     spans = F.coalesce("spans", F.array().cast(SPANS))
     listed = F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wordcell.llm.components import connected_components
+from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.text import ascii_lower_words
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
@@ -160,7 +161,7 @@ def _classes(known: DataFrame, distance: int) -> DataFrame:
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     ids = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    return joined.join(ids, "component").select("fingerprint", "component", "component_id")
+    return join_hot_keys(joined, ids, "component").select("fingerprint", "component", "component_id")
 
 
 def near_duplicates(documents: DataFrame, width: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.spans import replace_spans
 from wordcell.llm.text import utf8
 from wordcell.sources.warehouse import read_table
@@ -86,7 +87,7 @@ def repeated_passages(documents: DataFrame, min_chars: int = 100) -> DataFrame:
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     chunks = texts.mapInArrow(_chunk_rows, "doc_id long, number int, start int, end int, digest long")
     held = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = chunks.join(held.where("first < last").select("digest", "first"), "digest")
+    repeated = join_hot_keys(chunks, held.where("first < last").select("digest", "first"), "digest")
     repeated = repeated.withColumn("is_first", F.col("doc_id") == F.col("first"))
     in_order = Window.partitionBy("doc_id", "is_first").orderBy("number")
     runs = repeated.withColumn("run", F.col("number") - F.dense_rank().over(in_order))

@@ -29,6 +29,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.text import utf8
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
@@ -266,7 +267,8 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     known = pages.select("page_id", payload.alias("digest")).distinct()
     stored = known.groupBy("digest").agg(F.max("page_id").alias("stored"))
     revisits = F.when(F.col("page_id") < F.col("stored"), F.col("stored"))
-    choice = known.join(stored, "digest").select(F.col("page_id").alias("id"), "digest", revisits.alias("revisits")).where("revisits is not null")
+    choice = join_hot_keys(known, stored, "digest").select(F.col("page_id").alias("id"), "digest", revisits.alias("revisits"))
+    choice = choice.where("revisits is not null")
     rows = pages.select("page_id", "url", "html", payload.alias("own"))
     joined = rows.join(choice, (rows["page_id"] == choice["id"]) & (rows["own"] == choice["digest"]), "left")
     return joined.select("page_id", "url", "html", "revisits")
