@@ -10,7 +10,8 @@ def join_hot_keys(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     """Join on ``key`` so that Spark can split a hot key of ``left`` among tasks.
 
     It splits a partition only if both sides come straight from a shuffle of the join's own, which a
-    side already grouped by the key does not. A hash of the key as second join key makes it so."""
-    key_hash = F.xxhash64(key).alias("_key_hash")
-    joined = left.select("*", key_hash).join(right.select("*", key_hash), [key, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    side already grouped by the key does not. A second join key makes it so; one bit of the key's hash
+    is enough and adds next to nothing to the shuffle."""
+    key_bit = F.pmod(F.xxhash64(key), F.lit(2)).cast("byte").alias("_key_bit")
+    joined = left.select("*", key_bit).join(right.select("*", key_bit), [key, "_key_bit"], how)
+    return joined.drop("_key_bit")
