@@ -250,6 +250,19 @@ def test_repeated_passages_are_found_and_cut(spark, odd, empty):
     assert substrings.repeated_passages(empty).count() == 0
 
 
+def test_a_common_line_does_not_break_a_passage(spark):
+    start, end = prose(14), prose(14)
+    for line in (prose(8), prose(40)):
+        passage = f"{start} {line} {end}"
+        texts = {1: f"{prose(60)} {line} {prose(60)}", **{i: f"{prose(40)} {passage} {prose(40)}" for i in (2, 3, 4)}}
+        found = substrings.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+        whole = {r["doc_id"]: r for r in found if r["first_doc_id"] == 2}
+        assert set(whole) == {2, 3, 4} and [whole[i]["is_first"] for i in (2, 3, 4)] == [True, False, False]
+        assert all(line in texts[i][r["start"] : r["end"]] for i, r in whole.items())
+        # Only a line that is long enough to be a passage has rows of its own.
+        assert {(r["doc_id"], r["is_first"]) for r in found if r["first_doc_id"] == 1} == (set() if len(line) < 100 else {(1, True), (2, False)})
+
+
 def test_a_very_common_chunk_is_split_among_tasks(spark):
     passage = prose(40)
     documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text")).repartition(8)

@@ -83,18 +83,31 @@ def repeated_passages(documents: DataFrame, min_chars: int = 100) -> DataFrame:
     """``(doc_id, start, end, first_doc_id, is_first)`` for each passage that other documents hold too.
 
     ``first_doc_id`` is the smallest id among the documents with the passage. Its own passage
-    has ``is_first``; the others are copies that can go."""
+    has ``is_first``; the others are copies that can go. A copy that lies within a longer passage
+    whose first document is its own has a row besides that passage's."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     chunks = texts.mapInArrow(_chunk_rows, "doc_id long, number int, start int, end int, digest long")
     held = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = join_hot_keys(chunks, held.where("first < last").select("digest", "first"), "digest")
-    repeated = repeated.withColumn("is_first", F.col("doc_id") == F.col("first"))
-    in_order = Window.partitionBy("doc_id", "is_first").orderBy("number")
-    runs = repeated.withColumn("run", F.col("number") - F.dense_rank().over(in_order))
-    passages = runs.groupBy("doc_id", "is_first", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("first", F.col("end") - F.col("start")).alias("first_doc_id")
+    in_order = Window.partitionBy("doc_id").orderBy("number")
+    new = F.col("first") == F.col("doc_id")
+    runs = repeated.select(
+        "doc_id", "start", "end", "first",
+        (F.col("number") - F.dense_rank().over(in_order)).alias("run"),
+        F.when(~new, F.count_if(new).over(in_order)).alias("stretch"),  # of chunks that earlier documents hold
+        F.max("first").over(in_order.rangeBetween(1, 1)).alias("next"),
     )
-    return passages.where(F.col("end") - F.col("start") >= min_chars).select("doc_id", "start", "end", "first_doc_id", "is_first")
+    # The first document with a whole passage has all its chunks, so it is the latest of their first documents.
+    # A common phrase that happens to follow or precede the passage may have a later one, but seldom for two chunks.
+    latest = F.coalesce(F.max(F.when(F.col("next") == F.col("first"), F.col("first"))), F.max("first"))
+    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
+    stretches = runs.groupBy("doc_id", "run", "stretch").agg(*extent, latest.alias("first"))
+    long = F.col("end") - F.col("start") >= min_chars
+    # A short stretch, such as a common line, belongs to the new passage around it.
+    passages = stretches.groupBy("doc_id", "run", F.when(long, F.col("stretch")).alias("stretch")).agg(*extent, F.max("first").alias("first"))
+    is_first = F.col("stretch").isNull()
+    first_doc_id = F.when(is_first, F.col("doc_id")).otherwise(F.col("first"))
+    return passages.where(long).select("doc_id", "start", "end", first_doc_id.alias("first_doc_id"), is_first.alias("is_first"))
 
 
 def without_copies(documents: DataFrame, passages: DataFrame) -> DataFrame:
