@@ -250,6 +250,17 @@ def test_repeated_passages_are_found_and_cut(spark, odd, empty):
     assert substrings.repeated_passages(empty).count() == 0
 
 
+def test_gzip_members_may_hold_several_records():
+    records = [warc.record_bytes(i, None, rng.randbytes(90_000), None, "2020-01-01T00:00:00Z") for i in range(30)]
+    member = lambda parts: (z := zlib.compressobj(wbits=31)).compress(b"".join(parts)) + z.flush()
+    ids = lambda found: [int(r.headers["warc-record-id"][10:-1]) for r in found if not r.problem]
+    found = list(warc.read_records(io.BytesIO(member(records[:20]) + member(records[20:]))))
+    assert ids(found) == list(range(30)) and not any(r.problem for r in found)
+    records[7] = records[7][:500] + b"damage made up for the test" + records[7][527:]
+    found = list(warc.read_records(io.BytesIO(member(records))))
+    assert ids(found) == [i for i in range(30) if i != 7] and [r.problem for r in found if r.problem] == ["wrong payload digest"]
+
+
 def test_a_common_line_does_not_break_a_passage(spark):
     start, end = prose(14), prose(14)
     for line in (prose(8), prose(40)):

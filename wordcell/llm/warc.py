@@ -1,6 +1,7 @@
 """WARC archives of web pages: a writer that stores equal payloads once, and a salvage reader.
 
-The writer gives each record its own gzip member. The reader checks every record it meets:
+The writer gives each record its own gzip member; the reader also takes members with several
+records, which it holds in memory one member at a time. It checks every record it meets:
 the member's checksum, the version line, the lengths and the payload digest. When a check
 fails it searches for the next member or version line that opens a valid record, goes on
 there, and reports the skipped bytes as a gap, so one damaged record costs no other.
@@ -18,9 +19,11 @@ from __future__ import annotations
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from hashlib import sha1
+from io import BytesIO
+from itertools import chain, islice
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -44,7 +47,8 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 @dataclass
 class Record:
-    """A valid record, or with a ``problem`` the bytes that hold none."""
+    """A valid record, or with a ``problem`` the bytes that hold none. What lies in a gzip member has the
+    member's ``start`` and ``end``."""
 
     start: int
     end: int
@@ -145,13 +149,17 @@ def _inflated(window: _Window) -> tuple[bytes, int]:
     return b"".join(out), used - len(unzip.unused_data)
 
 
-def _next_record(window: _Window) -> Record:
+def _next_records(window: _Window) -> tuple[Iterator[Record], int]:
+    """The record that the window begins with, or all records and gaps of a gzip member, and their length."""
+    start = window.start
     if window.data.startswith(_MEMBER):
         data, length = _inflated(window)
-        headers, payload, full, own = parse_record(data)
-        if own != len(data):
-            raise ValueError("bytes after the record")
-    elif window.data.startswith(_VERSION):
+        inside = read_records(BytesIO(data))
+        opening = list(islice(inside, 2))  # after a gap comes a record or the end
+        if all(r.problem for r in opening):
+            raise ValueError(opening[0].problem if opening else "no record")
+        return (replace(r, start=start, end=start + length) for r in chain(opening, inside)), length
+    if window.data.startswith(_VERSION):
         while True:
             try:
                 headers, payload, full, length = parse_record(window.data)
@@ -161,7 +169,7 @@ def _next_record(window: _Window) -> Record:
                     raise
     else:
         raise ValueError("no record")
-    return Record(window.start, window.start + length, headers, payload, full)
+    return iter([Record(start, start + length, headers, payload, full)]), length
 
 
 def _skip_to_candidate(window: _Window) -> None:
@@ -183,17 +191,17 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     gap = None
     while len(window.data) >= len(_VERSION) or window.more() or window.data:
         try:
-            record = _next_record(window)
+            records, length = _next_records(window)
         except ValueError as error:
             gap = gap or Record(window.start, window.start, problem=str(error))
             _skip_to_candidate(window)
             continue
         if gap:
-            gap.end = record.start
+            gap.end = window.start
             yield gap
             gap = None
-        yield record
-        window.drop(record.end - record.start)
+        yield from records
+        window.drop(length)
     if gap:
         gap.end = window.start
         yield gap
