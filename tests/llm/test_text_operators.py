@@ -57,6 +57,15 @@ def test_toxicity_is_learnt_from_positives_and_unlabelled_texts(spark, odd, empt
     assert not untrained.weights and odd.select(toxicity.toxicity(F.col("text"), untrained)).distinct().count() == 1
 
 
+def test_toxicity_learns_from_one_row_of_each_document(spark):
+    texts = [(i, prose(30) + (" vile" if i % 4 == 0 else "")) for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    repeated = documents.union(documents.where("doc_id < 3").crossJoin(spark.range(500)).select("doc_id", "text"))
+    once, often = (toxicity.fit_toxicity(d, labels, max_unlabelled=300) for d in (documents, repeated))
+    assert once.weights and often.weights == pytest.approx(once.weights, abs=1e-3) and often.bias == pytest.approx(once.bias, abs=1e-3)
+
+
 def test_packed_integers_round_trip():
     generator = np.random.default_rng(2)
     for n in (0, 1, 511, 512, 513, 3000):

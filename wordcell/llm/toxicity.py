@@ -99,7 +99,7 @@ def fit_toxicity(
     max_features: int = 256,
 ) -> ToxicityModel:
     """Fit on at most ``max_toxic`` confirmed toxic documents and ``max_unlabelled``
-    documents of any kind. The class prior is the toxic share of all ``labels`` rows."""
+    documents of any kind, a row of each. The class prior is the toxic share of all ``labels`` rows."""
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     prior = min(max(prior or 0.0, 1e-3), 0.9)
@@ -107,13 +107,15 @@ def fit_toxicity(
     chosen = (
         _sample(labels.where("toxic = 1").select("doc_id").distinct(), max_toxic)
         .select("doc_id", F.lit(True).alias("toxic"), F.lit(False).alias("unlabelled"))
-        .union(_sample(texts.select("doc_id"), max_unlabelled).select("doc_id", F.lit(False), F.lit(True)))
+        .union(_sample(texts.select("doc_id").distinct(), max_unlabelled).select("doc_id", F.lit(False), F.lit(True)))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"), F.max("unlabelled").alias("unlabelled"))
     )
     # At most max_toxic + max_unlabelled ids, so the broadcast is bounded.
     examples = (
         texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic", "unlabelled")
+        .agg(F.min("text").alias("text"))
         .select("text", "toxic", "unlabelled")
         .mapInArrow(_hashed_words, "toxic boolean, unlabelled boolean, words array<int>")
         .toArrow()
