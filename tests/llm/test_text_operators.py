@@ -137,6 +137,16 @@ def test_edited_benchmark_copies_are_found(spark, odd, empty):
     assert decontamination.find_benchmark_copies(documents, benchmark.limit(0)).count() == 0
 
 
+def test_a_lower_similarity_finds_copies_with_more_edits(spark):
+    words = [f"word{i}" for i in range(20)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    for at in (4, 9, 14):
+        words[at] = "changed"
+    documents = spark.createDataFrame([(7, f"{prose(30)} {' '.join(words)} {prose(30)}")], "doc_id long, text string")
+    assert rows(decontamination.find_benchmark_copies(documents, benchmark, 0.7)) == [(7, 1, 0.7)]
+    assert decontamination.find_benchmark_copies(documents, benchmark).count() == 0
+
+
 def test_alignment_counts_edits():
     item = "a b c d e f g h i j"
     assert decontamination.alignment(item, f"x {item} y") == 1

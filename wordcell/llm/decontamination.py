@@ -5,10 +5,11 @@ size, made from the seeds, keeps other words from leaving the scan. Around its s
 passages, and a join on an item's rarest seeds pairs passages with items. Each pair is aligned
 with match 1, mismatch -1 and gap -2, and the score is divided by the item's length in words.
 
-An item of n words that scores 0.8 loses n / 5 points at most. An edit costs two points or more and
+An item of n words that reaches similarity s loses (1 - s) n points at most. An edit costs two points or more and
 breaks up to five seeds, a word missing at an end costs one point and breaks one seed. That bounds
 the broken seeds, so the rarest seeds, one more than the bound, are enough to look for: common
-phrases make no candidates, and no copy is lost however often an item was copied.
+phrases make no candidates, and no copy is lost however often an item was copied. Only a copy without
+five unchanged words in a row is not found; at 0.7 none of an item of 15 words or more is like that.
 
 Words are lower-cased and lose ASCII punctuation. Items with fewer than five words can't be told
 from chance and are not searched for. Null and empty texts match nothing; repeated rows of either
@@ -130,7 +131,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, similarity)`` for each document and benchmark item whose alignment reaches
-    ``similarity``, which must be 0.8 or more for the search to be complete."""
+    ``similarity``. A replaced word costs two points, so 0.8 allows one in ten and 0.7 three in twenty."""
     spark = documents.sparkSession
     folder = scratch_path(spark, "decontamination")
     texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
@@ -138,16 +139,16 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, similarity
         "item", F.monotonically_increasing_id()
     ).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items").where(F.size("seeds") > 0)
-    longest = items.agg(F.max("n_words")).first()[0] or 0
+    lost = F.floor(F.col("n_words") * (1 - similarity) + 1e-9)  # points, rounding errors aside
+    longest, most_lost = items.agg(F.max("n_words"), F.max(lost)).first()
     scanned = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _passages(_bitmap(items), longest + longest // 5), "doc_id long, passage string, seeds array<bigint>"
+        _passages(_bitmap(items), (longest or 0) + (most_lost or 0)), "doc_id long, passage string, seeds array<bigint>"
     )
     scanned.withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
     found = passages.select("place", F.explode("seeds").alias("seed"))
     frequency = found.groupBy("seed").agg(F.count("*").alias("n"))
     rarest_first = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "seed")
-    lost = F.floor(F.col("n_words") / 5)
     rare = (
         items.select("item", "n_words", F.explode("seeds").alias("seed"))
         .join(frequency, "seed", "left")
