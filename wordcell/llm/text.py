@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 _PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 _BREAKS = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+# A-Z become small, other ASCII characters but letters become spaces.
+_LETTERS = bytes(c | 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
 def utf8(text: str | None) -> bytes:
@@ -30,6 +32,11 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8").translate(_BREAKS).split()
 
 
+def letter_runs(text: str | None) -> list[bytes]:
+    """The longest stretches of ASCII letters and characters from U+0080 on, with A-Z lower-cased."""
+    return utf8(text).translate(_LETTERS).split()
+
+
 class Numbering:
     """Numbers distinct items in the order they first appear."""
 
