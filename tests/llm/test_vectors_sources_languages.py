@@ -97,9 +97,10 @@ def compared(documents: list[tuple], least: int, most: int) -> set[tuple]:
     return result
 
 
-@pytest.mark.parametrize("block", [4_000_000, 50])
-def test_source_comparison_equals_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "text_bytes"), [(4_000_000, 16_000_000), (50, 1000)])
+def test_source_comparison_equals_brute_force(spark, monkeypatch, block, text_bytes):
     monkeypatch.setattr(source_divergence, "BLOCK_SHARES", block)
+    monkeypatch.setattr(source_divergence, "SLICE_BYTES", text_bytes)
     documents = [(lang, f"s{rng.randrange(4)}", prose(lang, rng.randrange(40)).title()) for lang in SYLLABLES for _ in range(60)]
     documents += rng.choices(documents, k=90) + [("xa", "s1", documents[0][2])] * 50
     documents += [(None, None, None), (None, "s1", "İx 12 É-é"), ("xa", "only here", ""), ("lone", "s", "one text"), ("xa", None, "ba Ko")]

@@ -27,9 +27,12 @@ from wordcell.sources.warehouse import read_table
 
 LEAST_DOCUMENTS = 30
 MOST_TERMS = 50
-#: Texts are counted in slices of about so many bytes, shares compared in blocks of about so many.
+#: Texts are counted in slices of about so many bytes. A task keeps about so many counts before it hands them on.
 SLICE_BYTES = 16_000_000
+_MOST_COUNTS = 2_000_000
+#: Shares are compared in blocks of so many at most, and of so many terms for each source of the language.
 BLOCK_SHARES = 4_000_000
+BLOCK_TERMS = 100
 _BILLION, _SMOOTHING = 10**9, 5
 
 
@@ -77,16 +80,29 @@ def _count_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, SLICE_BYTES):
-            yield _count_slice(part)
+    """Counts by language, source and term, summed over as many slices as fit."""
+    held: list[pa.RecordBatch] = []
+    for batch in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+        held.append(_count_slice(batch))
+        if sum(counts.num_rows for counts in held) > _MOST_COUNTS:
+            yield from _summed(held)
+            held = []
+    yield from _summed(held)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if len(counts) < 2:
+        return counts
+    sums = pa.Table.from_batches(counts).group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("documents", "sum")])
+    return sums.rename_columns(counts[0].schema.names).to_batches()
 
 
 def term_counts(texts: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``(lang, term, held)`` for each term in at least so many documents of its language, ``held`` being the
     sources that have it, with their counts."""
     counted = texts.mapInArrow(_count, "lang string, source string, term string, n long, documents long")
-    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # One shuffle serves both sums.
+    by_source = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     terms = by_source.groupBy("lang", "term").agg(
         F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("held")
     )
@@ -153,8 +169,8 @@ def compare_sources(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
         .agg(F.coalesce(F.max("n_terms"), F.lit(0)).alias("n_terms"), F.collect_list(F.struct("source", smoothed.alias("n"))).alias("held"))
         .checkpoint()
     )
-    most = everyone.agg(F.max(F.size("held") * F.col("n_terms"))).first()[0] or 0
-    n_blocks = most // BLOCK_SHARES + 1
+    block_terms = F.greatest(F.least(F.lit(BLOCK_TERMS) * F.size("held"), F.lit(BLOCK_SHARES) / F.size("held")), F.lit(1))
+    n_blocks = int(everyone.agg(F.max(F.col("n_terms") / block_terms)).first()[0] or 0) + 1
     blocks = terms.select("lang", F.pmod(F.xxhash64("term"), F.lit(n_blocks)).alias("block"), "term", F.lit(None).cast("bigint").alias("n_terms"), "held")
     numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))
     bases = everyone.select("lang", F.explode(numbers).alias("block"), F.lit(None).cast("string").alias("term"), "n_terms", "held")
