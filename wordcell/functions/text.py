@@ -42,6 +42,17 @@ CJK_CLASS = "".join(f"{chr(lo)}-{chr(hi)}" for lo, hi in CJK_RANGES)
 CJK_RUN = f"[{CJK_CLASS}]+"
 CJK_WORD = f"^[{CJK_CLASS}]+$"
 
+# Words that share no character: a number with a comma in it, or else a run of letters, digits and joining
+# signs that ends with a letter, digit, '#' or '+'.
+WHOLE = "[0-9][0-9.]*,[0-9,.]*[0-9]|[a-z0-9](?:[a-z0-9#&+.@_-]*[a-z0-9#+])?"
+
+# Chinese numerals, plain and as used on documents, and the measure words that can follow a number.
+NUMERALS = "一二两三四五六七八九十零壹贰叁肆伍陆柒捌玖拾百千万亿佰仟萬億兆卅廿"
+UNITS = ["公里", "公斤", "人次", "个", "只", "条", "张", "本", "次", "年", "月", "日", "天", "人", "元", "米", "里", "斤"]
+# Commas and points that are not inside a number.
+_LOOSE_MARKS = "(?<![0-9,.])[,.]+|[,.]++(?![0-9])"
+QUANTITY = f"([0-9,.{NUMERALS}]+)({'|'.join(UNITS)})?"
+
 _ALPHA_OR_NUM = f"^(?:{ALPHA}|{NUM})$"
 
 # Dictionary entries are trimmed of control characters, spaces and the BOM.
@@ -65,6 +76,17 @@ def latin_tokens(norm: Column) -> Column:
     return F.concat(alpha, num, mixed)
 
 
+def whole_tokens(norm: Column) -> Column:
+    """Array of the words of a normalised string outside its CJK runs, none of which overlap."""
+    return F.regexp_extract_all(norm, F.lit(WHOLE), F.lit(0))
+
+
+def quantity_phrases(norm: Column) -> Column:
+    """Array of the numbers of a normalised string, in digits or Chinese numerals, each with the measure word
+    directly after it, if any."""
+    return F.regexp_extract_all(F.regexp_replace(norm, _LOOSE_MARKS, " "), F.lit(QUANTITY), F.lit(0))
+
+
 def cjk_runs(norm: Column) -> Column:
     """Array of the maximal CJK runs of a normalised string."""
     return F.regexp_extract_all(norm, F.lit(CJK_RUN), 0)

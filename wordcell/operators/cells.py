@@ -127,15 +127,18 @@ def latest_versions(cells: DataFrame, n: int, with_version: bool = True) -> Data
     return out.select(*cols)
 
 
-def merge_cells(target: DataFrame, batch: DataFrame, max_versions: int) -> DataFrame:
+def merge_cells(target: DataFrame, batch: DataFrame, max_versions: int, deletes: DataFrame | None = None) -> DataFrame:
     """Upsert ``batch`` into ``target``: all cells of both are kept, at an equal
     coordinate and ``ts`` the batch value wins (within each side the greatest
-    value), then each coordinate keeps its ``max_versions`` greatest ``ts``.
+    value), then each coordinate keeps its ``max_versions`` greatest ``ts``. Versions
+    of either side that ``deletes`` hides go first, see ``without_deleted``.
 
     Pure: the caller writes the result to a new location. Applying the same batch
     again gives the same table.
     """
     both = cells_of(target).withColumn("_side", F.lit(0)).unionByName(cells_of(batch).withColumn("_side", F.lit(1)))
+    if deletes is not None:
+        both = without_deleted(both, deletes)
     w = Window.partitionBy(*COORD).orderBy(F.col("ts").desc())
     ranked = both.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= max_versions)
     return (
@@ -145,6 +148,32 @@ def merge_cells(target: DataFrame, batch: DataFrame, max_versions: int) -> DataF
     )
 
 
+def without_deleted(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The versions of ``cells`` that no delete marker hides. A marker of ``deletes (row_key, family, qualifier, ts)``
+    hides every version of its cell with a ``ts`` at or below its own, whichever of the two arrived first.
+
+    A scan or copy respects markers by reading through this filter, which leaves the cells partitioned as they need them."""
+    latest = deletes.groupBy(*COORD).agg(F.max("ts").alias("_deleted"))
+    return cells.join(latest, COORD, "left").where(F.col("_deleted").isNull() | (F.col("ts") > F.col("_deleted"))).drop("_deleted")
+
+
+def values_as_of(cells: DataFrame, moments: DataFrame) -> DataFrame:
+    """Every row of ``moments (row_key, family, qualifier, ts, ...)`` with the version that its cell held at ``ts``, as
+    ``held_ts`` and ``held_value``; both are null where there was none yet.
+
+    Versions and moments are sorted together once, and each moment takes the last version before it, so neither side
+    is multiplied by the other."""
+    asked = F.struct(*moments.columns)
+    versions = collapse_versions(cells).select(
+        *COORD, "ts", F.lit(False).alias("_asks"), F.struct("ts", "value").alias("_version"), F.lit(None).alias("_moment")
+    )
+    questions = moments.select(*COORD, "ts", F.lit(True).alias("_asks"), F.lit(None).alias("_version"), asked.alias("_moment"))
+    so_far = Window.partitionBy(*COORD).orderBy("ts", "_asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.last("_version", ignorenulls=True).over(so_far).alias("_held")
+    answered = versions.union(questions).select("_asks", "_moment", held).where("_asks")
+    return answered.select("_moment.*", F.col("_held.ts").alias("held_ts"), F.col("_held.value").alias("held_value"))
+
+
 def copy_cells(source: DataFrame, target: DataFrame, max_versions: int = 3) -> DataFrame:
     """Table copy: the newest version of every source cell, with its own ``ts``,
     merged into the target. A newer target version stays newest; target-only

@@ -6,7 +6,7 @@ or a live listing from ``wordcell.sources.files``). Paths compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,32 @@ def directory_usage(listing: DataFrame, root: str) -> DataFrame:
         F.coalesce("files", F.lit(0)).cast("long").alias("files"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
     )
+
+
+def plan_archives(files: DataFrame, limit: int, group_rows: int = 100_000) -> DataFrame:
+    """Pack ``files (path, length)`` into archives of at most ``limit`` bytes: ``path, length, archive, start_at``.
+
+    A file over half the limit gets an archive of its own. The others are laid end to end, and all that start in
+    one stretch of half the limit share an archive; the last of them may reach past the stretch, by no more than the
+    other half. So there are at most ``2 * sum / limit + 1`` archives. Running sums are taken within
+    groups of about ``group_rows`` files and shifted by what the groups before hold, so no task sees all files."""
+    half = limit // 2
+    big = F.col("length") > half
+    n_groups = files.count() // group_rows + 1
+    dealt = files.withColumn("_group", F.pmod(F.xxhash64("path"), F.lit(n_groups)))
+    small = dealt.where(~big)
+    sizes = small.groupBy("_group").agg(F.sum("length").alias("_size"))
+    # A row for each group of files.
+    before = F.sum("_size").over(Window.orderBy("_group")) - F.col("_size")
+    in_order = Window.partitionBy("_group").orderBy("path").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = small.withColumn("_at", F.sum("length").over(in_order) - F.col("length")).join(sizes.select("_group", before.alias("_before")), "_group")
+    laid = placed.select("path", "length", (F.col("_at") + F.col("_before")).alias("_at")).withColumn("archive", F.expr(f"_at div {max(half, 1)}"))
+    firsts = laid.groupBy("archive").agg(F.min("_at").alias("_first"))
+    shared = laid.join(firsts, "archive").select("path", "length", "archive", (F.col("_at") - F.col("_first")).alias("start_at"))
+    # Archives of one file are numbered below zero.
+    alone = dealt.where(big)
+    counts = alone.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_group")) - F.col("_n")
+    number = F.row_number().over(Window.partitionBy("_group").orderBy("path"))
+    single = alone.withColumn("_i", number).join(counts.select("_group", earlier.alias("_earlier")), "_group")
+    return shared.union(single.select("path", "length", -(F.col("_i") + F.col("_earlier")), F.lit(0).cast("bigint")))

@@ -59,6 +59,27 @@ def records_to_cells(
     ).select(*by, "row_key", "family", "qualifier", "ts", "value")
 
 
+def emptied_fields(records: DataFrame, key_col: str, family: str, fields: dict[str, str], ts_col: str) -> DataFrame:
+    """A delete marker ``row_key, family, qualifier, ts`` for every null field of every record with a usable key."""
+    empty = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(q)) for q, c in fields.items()]))
+    markers = records.where(key_problem(key_col).isNull()).select(
+        F.col(key_col).cast("binary").alias("row_key"), epoch_millis(ts_col).alias("ts"), F.explode(empty).alias("qualifier")
+    )
+    return markers.select("row_key", F.lit(family).alias("family"), "qualifier", "ts")
+
+
+def field_values(records: DataFrame, key_col: str, family: str, fields: dict[str, str], ts_col: str) -> DataFrame:
+    """One row per field of every record with a usable key, nulls and repeated records included: the record's
+    ``key_col`` and ``ts_col``, the cell's ``row_key, family, qualifier, ts`` and the field's ``value`` in bytes."""
+    entries = F.array(
+        *[F.struct(F.lit(q).alias("qualifier"), F.col(c).cast("string").cast("binary").alias("value")) for q, c in fields.items()]
+    )
+    return records.where(key_problem(key_col).isNull()).select(
+        key_col, ts_col, F.col(key_col).cast("binary").alias("row_key"), F.lit(family).alias("family"),
+        epoch_millis(ts_col).alias("ts"), F.inline(entries),
+    )
+
+
 def batch_changes(target: DataFrame, batches: DataFrame, batch: str) -> DataFrame:
     """What each batch of cells changes when the batches are loaded into ``target`` in ascending order.
 

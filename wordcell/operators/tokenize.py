@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcell.functions.text import cjk_runs, latin_tokens, normalize_text
+from wordcell.functions.text import QUANTITY, cjk_runs, latin_tokens, normalize_text, quantity_phrases, whole_tokens
 from wordcell.operators.segment import Segmenter, cjk_chars
 
 
@@ -102,6 +102,28 @@ def word_counts(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFra
     return weighted.groupBy("word").agg(F.sum("w").cast("long").alias("cnt"))
 
 
+def whole_word_counts(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFrame:
+    """``word, cnt`` with every character in one word at most, so that compounds don't count as their parts too."""
+    rows, norm = normalized(rows, [], text_col), F.col(NORM)
+    items = F.concat(
+        F.transform(whole_tokens(norm), lambda t: F.struct(F.lit(False).alias("is_run"), t.alias("tok"))),
+        F.transform(cjk_runs(norm), lambda r: F.struct(F.lit(True).alias("is_run"), r.alias("tok"))),
+    )
+    grouped = rows.select(F.inline(items)).groupBy("is_run", "tok").agg(F.count(F.lit(1)).alias("w"))
+    cut = segmenter.cut(grouped, keys=["is_run", "tok"], run_col="tok", active="is_run")
+    words = cut.select(F.explode(F.coalesce("pieces", F.array("tok"))).alias("word"), "w")
+    return words.groupBy("word").agg(F.sum("w").cast("long").alias("cnt"))
+
+
+def quantity_phrase_counts(rows: DataFrame, text_col: str) -> DataFrame:
+    """``phrase, number, unit, cnt`` for each distinct number phrase; ``unit`` is null without a measure word."""
+    phrases = normalized(rows, [], text_col).select(F.explode(quantity_phrases(F.col(NORM))).alias("phrase"))
+    part = lambda group: F.regexp_extract("phrase", QUANTITY, group)
+    return phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("cnt")).select(
+        "phrase", part(1).alias("number"), F.nullif(part(2), F.lit("")).alias("unit"), "cnt"
+    )
+
+
 def uncovered_char_counts(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFrame:
     """CJK characters left uncovered by the dictionary: ``ch, cnt`` over all rows."""
     rows, norm = normalized(rows, [], text_col), F.col(NORM)

@@ -32,6 +32,12 @@ def directory_usage(spark: SparkSession, root: str, tree_root: str = DEFAULT_ROO
     return FS.directory_usage(listing(spark, root), tree_root)
 
 
+def archive_plan(spark: SparkSession, root: str, tree_root: str = DEFAULT_ROOT, limit: int = 128 << 20) -> DataFrame:
+    """Which archive of at most ``limit`` bytes each file below ``tree_root`` goes into, and where it starts there:
+    ``path, length, archive, start_at``. Larger files are archives of their own."""
+    return FS.plan_archives(file_inventory(spark, root, tree_root), limit)
+
+
 def largest_file(lines: DataFrame) -> str:
     """The corpus file with the most lines (ties: smallest path)."""
     top = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "file_path").first()

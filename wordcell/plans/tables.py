@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcell.functions.binary import decode_utf8
+from wordcell.functions.text import clean_dictionary_word
 from wordcell.operators import cells as C
+from wordcell.operators.search import find_terms
+from wordcell.operators.segment import dictionary_words
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table, read_table_or_empty, table_path
 from wordcell.sinks.tables import sorted_by_row_key
@@ -82,6 +85,28 @@ def qualifier_stats(spark: SparkSession, root: str) -> DataFrame:
     return C.qualifier_stats(student(spark, root))
 
 
+def class_score_report(spark: SparkSession, root: str) -> DataFrame:
+    """Results of every class in every subject by the newest cells of table student: ``class, subject, students,
+    scored, mean, lowest, highest``. Scores that aren't plain decimal numbers count as students only."""
+    subjects = ["math", "chinese", "english", "physics"]
+    columns = [("information", "class"), *[("score", subject) for subject in subjects]]
+    values = C.project_cells(student(spark, root).where(C.any_column(columns)), columns, ["class", *subjects])
+    entries = F.array(*[F.struct(F.lit(s).alias("subject"), F.col(s).alias("score")) for s in subjects])
+    results = values.where(F.col("class").isNotNull()).select(decode_utf8("class").alias("class"), F.inline(entries)).where("score is not null")
+    text = clean_dictionary_word(decode_utf8("score"))
+    numbers = results.select("class", "subject", F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double")).alias("score"))
+    return numbers.groupBy("class", "subject").agg(
+        F.count(F.lit(1)).alias("students"), F.count("score").alias("scored"),
+        F.avg("score").alias("mean"), F.min("score").alias("lowest"), F.max("score").alias("highest"),
+    )
+
+
+def cell_text_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of table student whose newest value contains a word of the segmentation dictionary: ``term, row_key,
+    family, qualifier, ts, first_at``."""
+    return find_terms(table_scan(spark, root), dictionary_words(read_table(spark, root, "segment_dict")).withColumnRenamed("word", "term"))
+
+
 def write_new_table(spark: SparkSession, cells: DataFrame, output: str, inputs: list[str]) -> DataFrame:
     """Write a cell table to a new location, sorted by row key, refusing any
     location the job reads; returns the table as written."""

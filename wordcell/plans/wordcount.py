@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcell.operators.cells import merge_cells
+from wordcell.operators.new_words import discover_words
 from wordcell.operators.partitioning import spread
+from wordcell.operators.search import rank_rows
 from wordcell.operators.segment import Segmenter, dictionary_words
 from wordcell.operators.sketches import distinct_estimate, heavy_hitters
 from wordcell.operators.tokenize import (
@@ -17,6 +19,7 @@ from wordcell.operators.tokenize import (
     token_counts,
     uncovered_char_counts,
     uncovered_strings,
+    whole_word_counts,
     word_counts,
 )
 from wordcell.session import scratch_path
@@ -97,6 +100,27 @@ def word_count_no_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return word_counts(corpus(spark, root), "line", Segmenter(None))
 
 
+def word_count_no_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus counts with every character in at most one word, so a compound isn't counted again as its parts:
+    ``word, cnt``."""
+    return whole_word_counts(corpus(spark, root), "line", segmenter(spark, root))
+
+
+def new_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words the dictionary lacks, told by how firmly their characters hold together and how varied their surroundings
+    are: ``word, cnt, cohesion, left_entropy, right_entropy``."""
+    return discover_words(corpus(spark, root), "line", segment_dictionary(spark, root))
+
+
+def corpus_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` corpus lines that match each home city of the registrar records best: ``city, rank, line_id, score``."""
+    words = segmenter(spark, root)
+    cities = read_table(spark, root, "student_records").where("city is not null").select("city").distinct()
+    queries = token_counts(cities, ["city"], "city", words).select(F.col("city").alias("query"), "token")
+    lines = token_counts(corpus(spark, root), ["line_id"], "line", words).checkpoint()
+    return rank_rows(queries, lines, "line_id", k).withColumnRenamed("query", "city")
+
+
 def word_count_table(
     spark: SparkSession,
     root: str,
@@ -137,10 +161,7 @@ def word_count_table_merge(
         utf8(total.cast("string")).alias("value"),
     )
     output = output or scratch_path(spark, "wordcount")
-    # An upsert lets the greater of two values at one time win; here the new count does.
-    key = ["row_key", "family", "qualifier", "ts"]
-    others = cells.join(batch.select(*key), key, "left_anti")
-    return write_new_table(spark, merge_cells(others, batch, 3), output, [table_path(root, "wordcount_cells")])
+    return write_new_table(spark, merge_cells(cells, batch, 3), output, [table_path(root, "wordcount_cells")])
 
 
 def wordcount_table_read(spark: SparkSession, root: str, write_ts: int = 1735689600000) -> DataFrame:
