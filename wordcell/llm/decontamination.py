@@ -162,10 +162,11 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, similarity
 
 
 def without_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    held = find_benchmark_copies(documents, benchmark).select(F.col("doc_id").alias("found")).distinct()
-    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("key"))
-    return rows.join(held, F.col("key").eqNullSafe(F.col("found")), "left_anti").select("document.*")
+    """The documents that hold no benchmark item. Each row is judged by its text alone, whatever its ``doc_id``."""
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    held = find_benchmark_copies(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found")).distinct()
+    rows = documents.select(F.struct("*").alias("document"), key.alias("key"))
+    return rows.join(held, F.col("key") == F.col("found"), "left_anti").select("document.*")
 
 
 def document_benchmark_copies(spark: SparkSession, root: str) -> DataFrame:

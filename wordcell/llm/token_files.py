@@ -32,6 +32,8 @@ from wordcell.sources.warehouse import read_table
 
 SEGMENT_BYTES = 4_000_000
 _STOP = re.compile(r"([a-z])([.,]) ")
+# First bytes of U+0300 to U+036F, the marks that join Latin letters.
+_MARKS = (b"\xcc", b"\xcd")
 _LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
@@ -73,10 +75,12 @@ def _word_encoder(definition: str) -> WordIds:
 def _words(text: str | None) -> list[str]:
     """The text in parts that can be encoded one by one, as alike as possible: ASCII letters are
     folded, and a full stop or comma after a word stands alone. Texts that may hold special
-    tokens, which are told by case, are only split."""
+    tokens, which are told by case, are only split, as are texts with combining marks: some join a small
+    letter but not its capital."""
     text = (text or "").replace("\n", " ")
-    if "<|" not in text:
-        text = _STOP.sub(r"\1 \2 ", text.encode().lower().decode())
+    data = text.encode()
+    if "<|" not in text and not any(lead in data for lead in _MARKS):
+        text = _STOP.sub(r"\1 \2 ", data.lower().decode())
     return text.split(" ")
 
 
