@@ -16,6 +16,7 @@ Null ``html`` is an empty payload, a null ``url`` leaves out the target, and a n
 
 from __future__ import annotations
 
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
@@ -34,12 +35,14 @@ from pyspark.sql import functions as F
 
 from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.text import utf8
+from wordcell.operators.partitioning import default_parallelism
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
 
 FILE_BYTES = 32 << 20
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
+_CANDIDATE = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
 _END = b"\r\n\r\n"
 _BLOCK = 1 << 20
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -86,16 +89,16 @@ class CutOff(ValueError):
     """The data end before the record does."""
 
 
-def parse_record(data: bytes) -> tuple[dict[str, str], bytes, int, int]:
+def parse_record(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int, int]:
     """Headers, payload, the full payload's length and the record's own length. Raises ValueError if a check fails."""
-    head = data.find(_END)
-    if not data.startswith(_VERSION):
+    head = data.find(_END, at)
+    if not data.startswith(_VERSION, at):
         raise ValueError("no version line")
     if head < 0:
-        raise CutOff("cut off") if len(data) < _BLOCK else ValueError("endless header")
-    lines = data[:head].decode("utf-8", "replace").split("\r\n")[1:]
+        raise CutOff("cut off") if len(data) - at < _BLOCK else ValueError("endless header")
+    lines = data[at:head].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if b"\0" in data[:head] or not all(":" in line for line in lines):
+    if b"\0" in data[at:head] or not all(":" in line for line in lines):
         raise ValueError("damaged header")
     if not headers.get("content-length", "").isdigit():
         raise ValueError("no content length")
@@ -113,32 +116,37 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes, int, int]:
     stated = headers.get("warc-payload-digest", "")
     if headers.get("warc-type") != "revisit" and stated.startswith("sha1:") and stated[5:] != digest(payload):
         raise ValueError("wrong payload digest")
-    return headers, payload, full, end + len(_END)
+    return headers, payload, full, end + len(_END) - at
 
 
 class _Window:
-    """Bytes of a file from a moving start, read in blocks."""
+    """Bytes of a file from a moving start, read in blocks. They begin at ``at`` in ``data`` and are only moved
+    to read on, so that going through them takes time in proportion to their number."""
 
     def __init__(self, file: BinaryIO) -> None:
-        self.file, self.start, self.data, self.ended = file, 0, b"", False
+        self.file, self.start, self.data, self.at, self.ended = file, 0, b"", 0, False
+
+    def __len__(self) -> int:
+        return len(self.data) - self.at
 
     def more(self) -> bool:
-        block = b"" if self.ended else self.file.read(max(_BLOCK, len(self.data)))
+        block = b"" if self.ended else self.file.read(max(_BLOCK, len(self)))
         self.ended = not block
-        self.data += block
+        if block:
+            self.data, self.at = self.data[self.at :] + block, 0
         return bool(block)
 
     def drop(self, n: int) -> None:
-        self.start, self.data = self.start + n, self.data[n:]
+        self.start, self.at = self.start + n, self.at + n
 
 
 def _inflated(window: _Window) -> tuple[bytes, int]:
     """The content and the length of the gzip member that the window begins with."""
     unzip, out, used = zlib.decompressobj(31), [], 0
     while not unzip.eof:
-        if used == len(window.data) and not window.more():
+        if used == len(window) and not window.more():
             raise ValueError("cut off")
-        piece = window.data[used : used + _BLOCK]
+        piece = window.data[window.at + used : window.at + used + _BLOCK]
         try:
             out.append(unzip.decompress(piece))
         except zlib.error as error:
@@ -152,17 +160,17 @@ def _inflated(window: _Window) -> tuple[bytes, int]:
 def _next_records(window: _Window) -> tuple[Iterator[Record], int]:
     """The record that the window begins with, or all records and gaps of a gzip member, and their length."""
     start = window.start
-    if window.data.startswith(_MEMBER):
+    if window.data.startswith(_MEMBER, window.at):
         data, length = _inflated(window)
         inside = read_records(BytesIO(data))
         opening = list(islice(inside, 2))  # after a gap comes a record or the end
         if all(r.problem for r in opening):
             raise ValueError(opening[0].problem if opening else "no record")
         return (replace(r, start=start, end=start + length) for r in chain(opening, inside)), length
-    if window.data.startswith(_VERSION):
+    if window.data.startswith(_VERSION, window.at):
         while True:
             try:
-                headers, payload, full, length = parse_record(window.data)
+                headers, payload, full, length = parse_record(window.data, window.at)
                 break
             except CutOff:
                 if not window.more():
@@ -176,12 +184,12 @@ def _skip_to_candidate(window: _Window) -> None:
     """Move on to the next place where a member or a version line begins, or to the end."""
     window.drop(1)
     while True:
-        found = [at for at in (window.data.find(_MEMBER), window.data.find(_VERSION)) if at >= 0]
-        window.drop(min(found, default=max(0, len(window.data) - len(_VERSION) + 1)))
+        found = _CANDIDATE.search(window.data, window.at)
+        window.drop(found.start() - window.at if found else max(0, len(window) - len(_VERSION) + 1))
         if found:
             return
         if not window.more():
-            window.drop(len(window.data))
+            window.drop(len(window))
             return
 
 
@@ -189,7 +197,7 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     """The valid records of an archive, compressed or not, and the gaps between them, in order."""
     window = _Window(file)
     gap = None
-    while len(window.data) >= len(_VERSION) or window.more() or window.data:
+    while len(window) >= len(_VERSION) or window.more() or len(window):
         try:
             records, length = _next_records(window)
         except ValueError as error:
@@ -265,7 +273,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
          "headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary(), "payload_bytes": pa.int64()}
     )
     columns = "path string, start long, end long, problem string, headers map<string, string>, payload binary, payload_bytes long"
-    return archives.repartition("path").mapInArrow(read, columns)
+    # Spark would merge so short a list into one task if it had no width.
+    return archives.repartition(4 * default_parallelism(archives), "path").mapInArrow(read, columns)
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
