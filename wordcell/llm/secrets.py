@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcell.llm.joins import join_hot_keys
-from wordcell.llm.spans import replace_spans
+from wordcell.llm.spans import replace_spans, running
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
 
@@ -69,16 +69,24 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
 
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        spans = F.when(F.length(part["value"]) >= rule.least, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans")).cast(f"struct<at: bigint, spans: {SPANS}>")
+    def placed(bound: Column) -> Column:
+        """The kept matches with their places, given the parts and where each of them ends."""
 
-    nothing = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, step, lambda seen: seen["spans"])).otherwise(nothing)
+        def span(part: Column, i: Column) -> Column:
+            end = F.get(bound["ends"], i + 1)
+            start = end - F.length(part["match"])
+            place = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+            return F.when(F.length(part["value"]) >= rule.least, place)
+
+        return F.array_compact(F.transform(bound["parts"], span)).cast(SPANS)
+
+    def with_ends(parts: Column) -> Column:
+        length = lambda part: (F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))).cast("bigint")
+        return F.struct(parts.alias("parts"), running(F.transform(parts, length), lambda a, b: a + b).alias("ends"))
+
+    # One-element arrays bind what they hold once for all the look-ups in it.
+    spans = F.transform(F.transform(F.array(parts), with_ends), placed)[0]
+    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -104,7 +112,10 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules:
 def blob_findings(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row for each blob with secrets under the given rules: its spans by start, then rule order."""
     current = ledger.where(F.col("rule").isin([rule.version for rule in rules]) & (F.size("spans") > 0))
-    return current.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    # Equal spans are neighbours once sorted; array_distinct would compare all structs with each other.
+    once = lambda spans: F.filter(spans, lambda span, i: (i == 0) | (span != F.get(spans, i - 1)))
+    found = F.array_sort(F.flatten(F.collect_list("spans")))
+    return current.groupBy("blob").agg(found.alias("spans")).select("blob", F.transform(F.array("spans"), once)[0].alias("spans"))
 
 
 def redact_secrets(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
