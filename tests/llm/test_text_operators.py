@@ -2,8 +2,11 @@
 
 import io
 import random
+import re
+import time
 import zlib
 from collections import Counter
+from hashlib import sha256
 from math import log10
 
 import numpy as np
@@ -94,6 +97,21 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd, empty, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/e").count() == 0
 
 
+def test_ids_of_letters_with_combining_marks(spark, scratch):
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    marks = [chr(c) for c in (0x300, 0x301, 0x308, 0x30A, 0x323, 0x331, 0x345, 0x36F, 0x3B1, 0x5B0)]
+    texts = ["H\u0331 T\u0308 plain"] + ["".join(rng.choices([*"HJTWYhjtwyAe. ", *marks], k=30)) for _ in range(1500)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(documents, f"{scratch}/t", path, 2)
+    tokenizer = Tokenizer.from_file(path)
+    for r in token_files.read_token_files(spark, f"{scratch}/t").collect():
+        assert np.frombuffer(r["tokens"], "<u4").tolist() == [*tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 2]
+
+
 def test_language_model_equals_the_formula(spark, odd, empty):
     data = [(r["doc_id"], r["text"], i % 3 > 0) for i, r in enumerate(odd.collect())]
     scored = language_model.score_texts(spark.createDataFrame(data, "doc_id long, text string, learn boolean"), bucket_bytes=20_000)
@@ -137,6 +155,14 @@ def test_edited_benchmark_copies_are_found(spark, odd, empty):
     assert decontamination.find_benchmark_copies(documents, benchmark.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    item = prose(20)
+    texts = [(None, prose(60)), (None, f"{prose(20)} {item}"), (None, None), (7, prose(60)), (7, f"{item} {prose(9)}"), (7, f"{item} {prose(9)}")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = decontamination.without_benchmark_copies(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert rows(kept) == sorted([texts[0], texts[2], texts[3]], key=repr)
+
+
 def test_a_lower_similarity_finds_copies_with_more_edits(spark):
     words = [f"word{i}" for i in range(20)]
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
@@ -176,6 +202,44 @@ def test_secrets_are_scanned_once_and_found_at_every_path(spark, empty, scratch)
     assert secrets.scan_new_blobs(empty).count() == 0
 
 
+def test_secrets_equal_a_plain_scan_and_take_linear_time(spark):
+    # Made-up credentials.
+    kinds = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    parts = ["Token=abcdef12 ", "é😀", "secret: abc, ", "AKIA" + "Q7" * 9 + " ", "0a" * 13 + "\n", "api_key='" + "f0" * 15 + "' ", "AKIAX ", "beef "]
+    texts = ["".join(rng.choices(parts, k=n)) for n in (0, 1, 3, 10, 255, 256, 257, 700, 2000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ledger = secrets.scan_new_blobs(documents)
+    found = {r["blob"]: r["spans"] for r in secrets.blob_findings(ledger).collect()}
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents, ledger).collect()}
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), rank, kind, m.end()) for rank, (kind, pattern, group, least) in enumerate(kinds)
+                      for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        assert [tuple(s) for s in found.get(sha256(text.encode()).hexdigest(), [])] == want
+        hidden, at = "", 0
+        for start, _, _, end in want:
+            hidden += text[at:start] + "[SECRET]" if start >= at else ""
+            at = max(at, end)
+        assert clean[i] == hidden + text[at:]
+    seconds = []
+    for n in (500, 10_000, 40_000):  # the first only warms up
+        long = spark.createDataFrame([(1, "token=abcdefgh " * n)], "doc_id long, text string")
+        started = time.perf_counter()
+        ledger = secrets.scan_new_blobs(long)
+        assert secrets.redact_secrets(long, ledger).first()["text"] == "[SECRET] " * n
+        seconds.append(time.perf_counter() - started)
+    assert seconds[2] < 4 * seconds[1] + 3
+
+
+def test_an_archive_with_a_wrong_length_is_read_in_linear_time():
+    records = [warc.record_bytes(i, None, b"x" * 20_000, None, "2020-01-01T00:00:00Z") for i in range(3000)]
+    records[5] = records[5].replace(b"Content-Length: 20", b"Content-Length: 99999920", 1)  # deliberately damaged for the test
+    started = time.perf_counter()
+    found = list(warc.read_records(io.BytesIO(b"".join(records))))
+    assert [r.headers["warc-record-id"] for r in found if not r.problem] == [f"<urn:page:{i}>" for i in range(3000) if i != 5]
+    assert time.perf_counter() - started < 10
+
+
 def test_near_duplicates_equal_brute_force(spark, odd, empty):
     found = simhash.near_duplicates(odd).collect()
     prints = [r["fingerprint"] & (1 << 64) - 1 for r in found]
@@ -293,6 +357,38 @@ def test_a_common_line_does_not_break_a_passage(spark):
         assert {(r["doc_id"], r["is_first"]) for r in found if r["first_doc_id"] == 1} == (set() if len(line) < 100 else {(1, True), (2, False)})
 
 
+def test_copies_are_found_word_for_word_in_their_first_document(spark, data_dir):
+    parts = [prose(25) for _ in range(6)]
+    texts = {i: " ".join(rng.choices(parts, k=rng.randint(1, 6))) for i in range(120)}  # partly in one, partly in another
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    corpus = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    for frame in (documents, corpus):
+        texts = {r["doc_id"]: r["text"] or "" for r in frame.select("doc_id", "text").collect()}
+        copies = substrings.repeated_passages(frame).where("not is_first").collect()
+        assert len(copies) > 100
+        for r in copies:
+            assert r["first_doc_id"] < r["doc_id"] and r["end"] - r["start"] >= 100
+            assert texts[r["doc_id"]][r["start"] : r["end"]] in texts[r["first_doc_id"]]
+
+
+def test_windows_equal_a_direct_comparison(spark):
+    texts = [" ".join(rng.choices(["ab", "cd", "ef g"], k=60)) for _ in range(40)] + [None, "", "short"]
+    owner, start, end, digest, again = substrings._windows(texts, 30)
+    spans = [texts[o][a:b] for o, a, b in zip(owner, start, end)]
+    assert all(len(span) >= 30 for span in spans)
+    # Equal texts at equal cuts have equal digests, others don't.
+    by_digest = {}
+    for span, d in zip(spans, digest):
+        assert by_digest.setdefault(d, span) == span
+    assert len(by_digest) == len(set(spans))
+    seen = set()
+    for o, span, a in zip(owner, spans, again):
+        assert a == ((o, span) in seen)
+        seen.add((o, span))
+    alone = substrings._windows(texts[7:8], 30)
+    assert set(alone[3]) == set(digest[owner == 7])
+
+
 def test_a_very_common_chunk_is_split_among_tasks(spark):
     passage = prose(40)
     documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text")).repartition(8)
@@ -304,8 +400,9 @@ def test_a_very_common_chunk_is_split_among_tasks(spark):
     for key, value in small.items():
         spark.conf.set(key, value)
     try:
-        found = substrings.repeated_passages(documents)
-        assert len(found.collect()) == 3000
+        assert substrings.repeated_passages(documents).count() == 3000
+        found = substrings.shared_windows(documents, 100)
+        assert len({r["doc_id"] for r in found.collect()}) == 3000
         assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
     finally:
         for key in small:

@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
 A gear rolling hash over the last 16 bytes decides where chunks end, so an insertion moves
-only the chunks it touches and a copied passage is cut alike wherever it stands. Chunks are
-compared by digest. Consecutive chunks that other documents hold too form a passage; short
-ones, such as common phrases or single lines, are ignored.
+only the chunks it touches and a copied passage is cut alike wherever it stands. From every chunk
+on, the fewest chunks that are long enough together are compared by digest, so single lines and common
+phrases don't count. Where such windows overlap and have one place in one earlier document, they form a passage.
 
 A copied passage is found but for what lies before its first and after its last cut, a few
 words on either side, so the default length of 100 characters finds passages of over 50
@@ -30,6 +30,8 @@ CONTEXT = 16
 MIN_CHUNK = 8
 #: A cut needs this many leading zero bits of the rolling hash: one in 16 positions has them.
 CUT_BITS = 4
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
 # Zero bytes separate the texts of a batch and must not count in the rolling hash.
 _GEAR = np.array([0] + [xxh64_intdigest(bytes([b])) & 0xFFFF for b in range(1, 256)], np.uint16)
 
@@ -68,46 +70,94 @@ def chunk_texts(texts: list[str | None]) -> list[np.ndarray]:
     return [owner, number, at(starts), at(ends), digests.view(np.int64)]
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in range(0, batch.num_rows, 512):
-            rows = batch.slice(part, 512)
-            owner, number, start, end, digest = chunk_texts(rows.column("text").to_pylist())
-            columns = [pa.array(x, pa.int32()) for x in (number, start, end)]
-            yield pa.record_batch(
-                [rows.column("doc_id").take(pa.array(owner)), *columns, pa.array(digest)], ["doc_id", "number", "start", "end", "digest"]
-            )
+def _windows(texts: list[str | None], min_chars: int) -> list[np.ndarray]:
+    """From each chunk on, the fewest chunks that have ``min_chars`` together: text number, start, end, digest, and
+    whether the text holds the same ones further ahead too."""
+    owner, _, start, end, digest = chunk_texts(texts)
+    # Positions over all texts, far enough apart that no window reaches into the next text.
+    base = owner * (int(end.max(initial=0)) + min_chars)
+    last = np.searchsorted(end + base, start + base + min_chars)
+    whole = last < np.searchsorted(owner, owner, "right")
+    first, last = np.flatnonzero(whole), last[whole]
+    # A polynomial hash of the chunks, from prefix sums modulo 2**64.
+    powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(digest), factor)], dtype=np.uint64)
+    sums = np.r_[np.uint64(0), np.cumsum(digest.view(np.uint64) * powers(_FACTOR)[:-1], dtype=np.uint64)]
+    window = (sums[last + 1] - sums[first]) * powers(_INVERSE)[first]
+    window ^= window >> np.uint64(32)
+    order = np.lexsort((first, window, owner[first]))
+    again = np.zeros(len(first), bool)
+    again[order[1:]] = (np.diff(owner[first][order]) == 0) & (np.diff(window[order]) == 0)
+    return [owner[first], start[first], end[last], window.view(np.int64), again]
+
+
+def _window_rows(min_chars: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, batch.num_rows, 512):
+                texts = batch.slice(part, 512)
+                owner, start, end, digest, again = _windows(texts.column("text").to_pylist(), min_chars)
+                columns = [pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest), pa.array(again)]
+                yield pa.record_batch([texts.column("doc_id").take(pa.array(owner)), *columns], ["doc_id", "start", "end", "digest", "again"])
+
+    return rows
+
+
+_PLACE = ["doc_id", "first", "shift"]
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Overlapping and adjacent pieces that have the same place in the same first document, as one."""
+    in_order = Window.partitionBy(*_PLACE).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = pieces.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1))
+    islands = starts.withColumn("island", F.sum("new").over(in_order))
+    return islands.groupBy(*_PLACE, "island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("island")
+
+
+def _bridges(pieces: DataFrame) -> DataFrame:
+    """The gaps between two pieces with one place in one first document whose text it has too: a common line within
+    the passage, which a still earlier document holds. Both documents then have it from the same place there."""
+    following = F.lead("start").over(Window.partitionBy(*_PLACE).orderBy("start"))
+    gaps = pieces.select(*_PLACE, F.col("end").alias("start"), following.alias("end")).where("end is not null")
+    renamed = lambda name: pieces.select(*[F.col(c).alias(f"{name}_{c}") for c in (*_PLACE, "start", "end")])
+    own = gaps.join(renamed("own"), (F.col("doc_id") == F.col("own_doc_id")) & (F.col("own_start") <= F.col("start")) & (F.col("own_end") >= F.col("end")))
+    same_place = (
+        (F.col("first") == F.col("its_doc_id")) & (F.col("own_first") == F.col("its_first"))
+        & (F.col("own_shift") == F.col("shift") + F.col("its_shift"))
+    )
+    covers = (F.col("its_start") <= F.col("start") - F.col("shift")) & (F.col("its_end") >= F.col("end") - F.col("shift"))
+    return own.join(renamed("its"), same_place & covers).select(*_PLACE, "start", "end").distinct()
 
 
 def repeated_passages(documents: DataFrame, min_chars: int = 100) -> DataFrame:
     """``(doc_id, start, end, first_doc_id, is_first)`` for each passage that other documents hold too.
 
-    ``first_doc_id`` is the smallest id among the documents with the passage. Its own passage
-    has ``is_first``; the others are copies that can go. A copy that lies within a longer passage
-    whose first document is its own has a row besides that passage's."""
+    ``first_doc_id`` is the smallest id among the documents with the passage, and has it word for word. Its own
+    passage has ``is_first``, even if others hold only parts of it; the others are copies that can go. A copy that lies
+    within a longer passage whose first document is its own has a row besides that passage's."""
+    pieces = _merged(shared_windows(documents, min_chars)).checkpoint()
+    passages = _merged(pieces.union(_bridges(pieces)))
+    # What lies within a longer copy goes with it.
+    is_first = F.col("first") == F.col("doc_id")
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first", "shift").rowsBetween(Window.unboundedPreceding, -1)
+    copied = F.coalesce(F.max(F.when(~is_first, F.col("end"))).over(before), F.lit(0))
+    return passages.withColumn("copied", copied).where("end > copied").select(
+        "doc_id", "start", "end", F.col("first").alias("first_doc_id"), is_first.alias("is_first")
+    )
+
+
+def shared_windows(documents: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id, first, shift, start, end`` of each window that two documents have: the first of them, and by how much
+    the window is further on than there."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
-    chunks = texts.mapInArrow(_chunk_rows, "doc_id long, number int, start int, end int, digest long")
-    held = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = join_hot_keys(chunks, held.where("first < last").select("digest", "first"), "digest")
-    in_order = Window.partitionBy("doc_id").orderBy("number")
-    new = F.col("first") == F.col("doc_id")
-    runs = repeated.select(
-        "doc_id", "start", "end", "first",
-        (F.col("number") - F.dense_rank().over(in_order)).alias("run"),
-        F.when(~new, F.count_if(new).over(in_order)).alias("stretch"),  # of chunks that earlier documents hold
-        F.max("first").over(in_order.rangeBetween(1, 1)).alias("next"),
+    windows = texts.mapInArrow(_window_rows(min_chars), "doc_id long, start int, end int, digest long, again boolean")
+    once = F.when(~F.col("again"), F.col("doc_id"))
+    held = windows.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by("start", once).alias("first_start")
     )
-    # The first document with a whole passage has all its chunks, so it is the latest of their first documents.
-    # A common phrase that happens to follow or precede the passage may have a later one, but seldom for two chunks.
-    latest = F.coalesce(F.max(F.when(F.col("next") == F.col("first"), F.col("first"))), F.max("first"))
-    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
-    stretches = runs.groupBy("doc_id", "run", "stretch").agg(*extent, latest.alias("first"))
-    long = F.col("end") - F.col("start") >= min_chars
-    # A short stretch, such as a common line, belongs to the new passage around it.
-    passages = stretches.groupBy("doc_id", "run", F.when(long, F.col("stretch")).alias("stretch")).agg(*extent, F.max("first").alias("first"))
-    is_first = F.col("stretch").isNull()
-    first_doc_id = F.when(is_first, F.col("doc_id")).otherwise(F.col("first"))
-    return passages.where(long).select("doc_id", "start", "end", first_doc_id.alias("first_doc_id"), is_first.alias("is_first"))
+    repeated = join_hot_keys(windows.drop("again"), held.where("first < last").drop("last"), "digest")
+    shift = F.when(F.col("first") == F.col("doc_id"), 0).otherwise(F.col("start") - F.col("first_start"))
+    return repeated.select("doc_id", "first", shift.alias("shift"), "start", "end")
 
 
 def without_copies(documents: DataFrame, passages: DataFrame) -> DataFrame:
