@@ -7,6 +7,7 @@ import time
 import zlib
 from collections import Counter
 from hashlib import sha256
+from itertools import combinations
 from math import log10
 
 import numpy as np
@@ -371,6 +372,15 @@ def test_copies_are_found_word_for_word_in_their_first_document(spark, data_dir)
             assert texts[r["doc_id"]][r["start"] : r["end"]] in texts[r["first_doc_id"]]
 
 
+def test_a_cover_is_whole_and_smallest():
+    for _ in range(500):
+        pieces = sorted(((a := rng.randrange(12)), a + rng.randint(1, 6)) for _ in range(rng.randint(0, 7)))
+        chosen = [(p["start"], p["end"]) for p in substrings.cover([{"start": a, "end": b} for a, b in pieces])]
+        covered = lambda spans: {p for a, b in spans for p in range(a, b)}
+        sizes = [n for n in range(len(pieces) + 1) if any(covered(some) == covered(pieces) for some in combinations(pieces, n))]
+        assert set(chosen) <= set(pieces) and covered(chosen) == covered(pieces) and len(chosen) == min(sizes)
+
+
 def test_windows_equal_a_direct_comparison(spark):
     texts = [" ".join(rng.choices(["ab", "cd", "ef g"], k=60)) for _ in range(40)] + [None, "", "short"]
     owner, start, end, digest, again = substrings._windows(texts, 30)

@@ -102,6 +102,30 @@ def _window_rows(min_chars: int):
     return rows
 
 
+def cover(pieces: list[dict]) -> list[dict]:
+    """The fewest of the pieces, given in order of start, that cover all that they cover together."""
+    at, reached, chosen = 0, -1, []
+    while at < len(pieces):
+        best = None
+        while at < len(pieces) and pieces[at]["start"] <= reached:
+            if pieces[at]["end"] > (best["end"] if best else reached):
+                best = pieces[at]
+            at += 1
+        if best:
+            chosen.append(best)
+            reached = best["end"]
+        elif at < len(pieces):
+            reached = pieces[at]["start"]
+    return chosen
+
+
+def _cover_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        covers = zip(batch.column("doc_id").to_pylist(), map(cover, batch.column("pieces").to_pylist()))
+        rows = [{"doc_id": doc_id, **piece} for doc_id, pieces in covers for piece in pieces]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "first_doc_id": pa.int64()}))
+
+
 _PLACE = ["doc_id", "first", "shift"]
 
 
@@ -134,16 +158,17 @@ def repeated_passages(documents: DataFrame, min_chars: int = 100) -> DataFrame:
 
     ``first_doc_id`` is the smallest id among the documents with the passage, and has it word for word. Its own
     passage has ``is_first``, even if others hold only parts of it; the others are copies that can go. A copy that lies
-    within a longer passage whose first document is its own has a row besides that passage's."""
+    within a longer passage whose first document is its own has a row besides that passage's. Of copies that overlap, with
+    different first documents, only as many have rows as it takes to cover the copied text."""
     pieces = _merged(shared_windows(documents, min_chars)).checkpoint()
     passages = _merged(pieces.union(_bridges(pieces)))
-    # What lies within a longer copy goes with it.
-    is_first = F.col("first") == F.col("doc_id")
-    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first", "shift").rowsBetween(Window.unboundedPreceding, -1)
-    copied = F.coalesce(F.max(F.when(~is_first, F.col("end"))).over(before), F.lit(0))
-    return passages.withColumn("copied", copied).where("end > copied").select(
-        "doc_id", "start", "end", F.col("first").alias("first_doc_id"), is_first.alias("is_first")
-    )
+    columns = ["doc_id", "start", "end", F.col("first").alias("first_doc_id")]
+    # A document's pieces are no more than its windows.
+    pieces = F.array_sort(F.collect_list(F.struct(*columns[1:]))).alias("pieces")
+    copies = passages.where("first != doc_id").groupBy("doc_id").agg(pieces)
+    needed = copies.mapInArrow(_cover_rows, "doc_id long, start int, end int, first_doc_id long")
+    firsts = passages.where("first = doc_id").select(*columns, F.lit(True).alias("is_first"))
+    return firsts.union(needed.select("*", F.lit(False)))
 
 
 def shared_windows(documents: DataFrame, min_chars: int) -> DataFrame:
