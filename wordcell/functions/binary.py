@@ -30,8 +30,3 @@ def epoch_millis_utc_ntz(col: Column | str) -> Column:
     c = F.col(name) if name else col
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
     return F.floor(micros / F.lit(1000)).cast("long")
-
-
-def decimal_text_bytes(col: Column | str) -> Column:
-    """An integer as ASCII decimal digits."""
-    return (F.col(col) if isinstance(col, str) else col).cast("string").cast("binary")
