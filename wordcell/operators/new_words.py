@@ -15,6 +15,8 @@ from wordcell.functions.text import cjk_runs
 from wordcell.operators.segment import PIECE_CHARS
 from wordcell.operators.tokenize import NORM, normalized
 
+# Largest list of candidates (total bytes) that is shipped to every executor.
+BROADCAST_CANDIDATE_BYTES = 16 * 1024 * 1024
 # Stands for the start or end of a run among the neighbours; no run holds a space.
 EDGE = " "
 
@@ -64,13 +66,16 @@ def discover_words(
     cuts = unknown.select("s", "cnt", F.explode(F.sequence(F.lit(1), n - 1)).alias("at")).select(
         "s", "cnt", F.left("s", F.col("at")).alias("a"), F.substring("s", F.col("at") + 1, n).alias("b")
     )
-    part = lambda name: counts.select(F.col("s").alias(name), F.col("cnt").alias(f"cnt_{name}"))
+    # Spark takes exploded strings for as few as the runs they come from, so the joins say which side may be shipped.
+    part = lambda name: counts.select(F.col("s").alias(name), F.col("cnt").alias(f"cnt_{name}")).hint("merge")
     by_chance = F.col("cnt") * F.lit(float(total)) / (F.col("cnt_a").cast("double") * F.col("cnt_b"))
     firm = (
         cuts.join(part("a"), "a").join(part("b"), "b").groupBy("s", "cnt").agg(F.min(by_chance).alias("cohesion"))
         .where(F.col("cohesion") >= cohesion).withColumnRenamed("s", "word").checkpoint()
     )
-    around = _strings(runs, longest).join(firm, F.col("s") == F.col("word"))
+    size = firm.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    candidates = F.broadcast(firm) if size <= BROADCAST_CANDIDATE_BYTES else firm.hint("merge")
+    around = _strings(runs, longest).join(candidates, F.col("s") == F.col("word"))
     found = around.groupBy("word", "cnt", "before", "after").agg(F.sum("w").alias("w")).checkpoint()
     words = firm.join(_entropy(found, "before"), "word").join(_entropy(found, "after"), "word")
     return words.where((F.col("before_entropy") >= entropy) & (F.col("after_entropy") >= entropy)).select(

@@ -1,7 +1,8 @@
 """Searching cells and text lines: terms inside values, names with a typing error, ranked lines.
 
 All three are equi-joins on keys computed from both sides, so that no pair is looked at that
-doesn't share a key, and Spark can split a key that very many rows share.
+doesn't share a key, and Spark can split a key that very many rows share. Exploded rows look
+smaller to Spark than they are; where they are joined, a hint keeps it from broadcasting them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ def find_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
     size = listed.agg(F.sum(F.octet_length("term")).alias("bytes"), F.max(F.octet_length("term")).alias("longest"), F.collect_set("width").alias("widths")).first()
     if size["bytes"] is not None and size["bytes"] <= BROADCAST_TERM_BYTES:
         listed = F.broadcast(listed)
+    else:
+        listed = listed.hint("merge")
     value = F.col("value")
     digest = F.unhex(F.md5("value")).alias("digest")
     places = cells.where(F.octet_length("value") > 0).select("value").distinct().select(
@@ -40,7 +43,7 @@ def find_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
     )
     begins = (F.col("probe") == F.col("key")) & (F.col("probe_width") == F.col("width")) & F.startswith("ahead", "code")
     found = probes.join(listed, begins).groupBy("digest", "term").agg((F.min("at") - 1).cast("bigint").alias("first_at"))
-    return cells.select(*COORD, "ts", digest).join(found, "digest").select("term", *COORD, "ts", "first_at")
+    return cells.select(*COORD, "ts", digest).join(found.hint("merge"), "digest").select("term", *COORD, "ts", "first_at")
 
 
 def one_edit_apart(probes: DataFrame, names: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def one_edit_apart(probes: DataFrame, names: DataFrame) -> DataFrame:
     ours = probes.select("name", F.inline(entries(F.col("name"), 1, 2)))
     theirs = names.select("suggestion", F.inline(entries(F.col("suggestion"), 2, 1)))
     # A replaced character must differ, or the two are equal.
-    return ours.join(theirs, ["kind", "at", "rest"]).where("name != suggestion").select("name", "suggestion").distinct()
+    return ours.join(theirs.hint("merge"), ["kind", "at", "rest"]).where("name != suggestion").select("name", "suggestion").distinct()
 
 
 def rank_rows(queries: DataFrame, tokens: DataFrame, row: str, k: int, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -76,7 +79,7 @@ def rank_rows(queries: DataFrame, tokens: DataFrame, row: str, k: int, k1: float
     spread = matched.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     rarity = F.ln(1 + (F.lit(total["rows"]) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damped = (k1 + 1) * F.col("n") / (F.col("n") + k1 * (1 - b) + k1 * b * F.col("len") / F.lit(total["len"] or 1.0))
-    scored = matched.join(spread, "token").join(lengths, row).select("token", row, (rarity * damped).alias("score"))
+    scored = matched.join(spread, "token").join(lengths.hint("merge"), row).select("token", row, (rarity * damped).alias("score"))
     matches = queries.join(scored, "token").groupBy("query", row).agg(F.round(F.sum("score"), 6).alias("score"))
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), row)
     return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query", "rank", row, "score")
