@@ -174,6 +174,30 @@ def test_a_lower_similarity_finds_copies_with_more_edits(spark):
     assert decontamination.find_benchmark_copies(documents, benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark, odd, empty):
+    items = [(1, "Blue whale"), (2, "one"), (2, "one"), (3, "a b c d e"), (4, ""), (5, None), (6, "blue whale's song")]
+    texts = [(1, "A BLUE, whale; one"), (2, "blue big whale"), (3, None), (None, "the blue whale s song"), (4, "stone a b c d e"), (1, "one")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_short_items(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert rows(found) == sorted([(1, 1), (1, 2), (None, 1), (None, 6)], key=repr)
+    assert decontamination.find_short_items(empty, benchmark).count() == 0
+    assert decontamination.find_short_items(odd, benchmark.limit(0)).count() == 0
+
+
+def test_alignment_near_seeds_equals_alignment_of_the_whole_passage():
+    for _ in range(60):
+        item = prose(rng.randint(6, 25)).split()  # of five words, one missing leaves no seed
+        passage = prose(rng.randint(0, 400)).split()
+        for _ in range(rng.randint(0, 3)):
+            copy = list(item)
+            copy[rng.randrange(len(copy))] = "changed"
+            at = rng.randint(0, len(passage))
+            passage[at:at] = copy
+        whole = decontamination.alignment(" ".join(item), " ".join(passage))
+        near = decontamination.near_alignment(" ".join(item), " ".join(passage))
+        assert near == whole if whole >= 0.8 else near <= whole
+
+
 def test_alignment_counts_edits():
     item = "a b c d e f g h i j"
     assert decontamination.alignment(item, f"x {item} y") == 1
@@ -241,6 +265,19 @@ def test_an_archive_with_a_wrong_length_is_read_in_linear_time():
     assert time.perf_counter() - started < 10
 
 
+def test_groups_that_span_batches_stay_whole():
+    import pyarrow as pa
+
+    signatures = np.sort(np.repeat([1, 2, 3, 7], [3, 40, 1, 25]))
+    values = np.arange(len(signatures)) * 1_000_003 % 97
+    table = pa.record_batch([pa.array(signatures), pa.array(values)], ["signature", "fingerprint"])
+    whole = [b.to_pylist() for b in simhash._links(2)([table])]
+    for size in (1, 7, 43, 44):
+        pieces = [table.slice(at, size) for at in range(0, len(signatures), size)]
+        parts = [b.to_pylist() for b in simhash._links(2)([table.slice(0, 0), *pieces])]
+        assert sum(parts, []) == sum(whole, [])
+
+
 def test_near_duplicates_equal_brute_force(spark, odd, empty):
     found = simhash.near_duplicates(odd).collect()
     prints = [r["fingerprint"] & (1 << 64) - 1 for r in found]

@@ -12,7 +12,7 @@ phrases make no candidates, and no copy is lost however often an item was copied
 five unchanged words in a row is not found; at 0.7 none of an item of 15 words or more is like that.
 
 Words are lower-cased and lose ASCII punctuation. Items with fewer than five words can't be told
-from chance and are not searched for. Null and empty texts match nothing; repeated rows of either
+from chance: ``find_short_items`` names the texts that hold them word for word, and nothing is dropped for them. Null and empty texts match nothing; repeated rows of either
 table match like others, once per pair of ids. Documents without ``doc_id`` are judged as one.
 """
 
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.text import plain_words
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
@@ -37,12 +38,12 @@ BITMAP_BITS = 24
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-def seeds(words: list[bytes]) -> np.ndarray:
-    """The hash of every run of five words."""
+def seeds(words: list[bytes], size: int = SEED_WORDS) -> np.ndarray:
+    """The hash of every run of ``size`` words, one to five."""
     codes = np.fromiter(map(crc32, words), np.uint64, len(words))
-    n = max(0, len(words) - SEED_WORDS + 1)
+    n = max(0, len(words) - size + 1)
     mixed = np.zeros(n, np.uint64)
-    for k, factor in enumerate(_FACTORS):
+    for k, factor in enumerate(_FACTORS[:size]):
         mixed += (codes[k : k + n] + np.uint64(1)) * factor
         mixed ^= mixed >> np.uint64(29)
     return mixed
@@ -54,6 +55,14 @@ def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes & mask, (hashes >> np.uint64(32)) & mask
 
 
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where ``hashes`` has a value with both its bits set."""
+    one, other = _bits(hashes)
+    at = np.flatnonzero((bitmap[one >> np.uint64(3)] >> (one & np.uint64(7)).astype(np.uint8)) & 1)
+    other = other[at]
+    return at[((bitmap[other >> np.uint64(3)] >> (other & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)]
+
+
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [plain_words(text) for text in batch.column("text").to_pylist()]
@@ -62,7 +71,7 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("item_id"),
                 pa.array([b" ".join(w).decode() for w in words]),
                 pa.array([len(w) for w in words], pa.int32()),
-                pa.array([np.unique(seeds(w)).view(np.int64) for w in words], pa.list_(pa.int64())),
+                pa.array([np.unique(seeds(w, min(len(w), SEED_WORDS) or 1)).view(np.int64) for w in words], pa.list_(pa.int64())),
             ],
             ["item_id", "words", "n_words", "seeds"],
         )
@@ -90,10 +99,7 @@ def _passages(bitmap: np.ndarray, reach: int):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = plain_words(text)
                 hashes = seeds(words)
-                one, other = _bits(hashes)
-                at = np.flatnonzero((bitmap[one >> np.uint64(3)] >> (one & np.uint64(7)).astype(np.uint8)) & 1)
-                other = other[at]
-                at = at[((bitmap[other >> np.uint64(3)] >> (other & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)]
+                at = _marked(bitmap, hashes)
                 if len(at):
                     for group in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1):
                         ids.append(doc_id)
@@ -122,23 +128,39 @@ def alignment(item: str, passage: str) -> float:
     return best / len(words)
 
 
+def near_alignment(item: str, passage: str) -> float:
+    """The best alignment of an item that keeps one of its seeds. Words farther from all seeds than the item is long
+    and as much again can't belong to it, so a passage cut for a longer item costs no more than it must."""
+    sought, words = item.encode().split(b" "), passage.encode().split(b" ")
+    reach = 2 * len(sought)
+    if len(words) <= 2 * reach:
+        return alignment(item, passage)
+    at = np.flatnonzero(np.isin(seeds(words), seeds(sought)))
+    groups = np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1) if len(at) else []
+    return max((alignment(item, b" ".join(words[max(0, g[0] - reach) : g[-1] + SEED_WORDS + reach]).decode()) for g in groups), default=0.0)
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch.column("words").to_pylist(), batch.column("passage").to_pylist())
-        scores = pa.array([alignment(*pair) for pair in pairs], pa.float64())
+        scores = pa.array([near_alignment(*pair) for pair in pairs], pa.float64())
         yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"), scores], ["doc_id", "item_id", "similarity"])
 
 
+def _items(benchmark: DataFrame, folder: str) -> DataFrame:
+    """``(item, item_id, words, n_words, seeds)`` for each item with words, kept in ``folder``."""
+    texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    rows = texts.mapInArrow(_item_rows, "item_id long, words string, n_words int, seeds array<bigint>")
+    rows.withColumn("item", F.monotonically_increasing_id()).write.parquet(folder)
+    return benchmark.sparkSession.read.parquet(folder).where("n_words > 0")
+
+
 def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, similarity)`` for each document and benchmark item whose alignment reaches
     ``similarity``. A replaced word costs two points, so 0.8 allows one in ten and 0.7 three in twenty."""
     spark = documents.sparkSession
     folder = scratch_path(spark, "decontamination")
-    texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    texts.mapInArrow(_item_rows, "item_id long, words string, n_words int, seeds array<bigint>").withColumn(
-        "item", F.monotonically_increasing_id()
-    ).write.parquet(f"{folder}/items")
-    items = spark.read.parquet(f"{folder}/items").where(F.size("seeds") > 0)
+    items = _items(benchmark, f"{folder}/items").where(F.col("n_words") >= SEED_WORDS)
     lost = F.floor(F.col("n_words") * (1 - similarity) + 1e-9)  # points, rounding errors aside
     longest, most_lost = items.agg(F.max("n_words"), F.max(lost)).first()
     scanned = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
@@ -161,6 +183,25 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, similarity
     return aligned.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
+def find_short_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id)`` for each document that holds an item of one to four words, word for word."""
+    items = _items(benchmark, scratch_path(documents.sparkSession, "short-items")).where(F.col("n_words") < SEED_WORDS)
+    bitmap, sizes = _bitmap(items), [row["n_words"] for row in items.select("n_words").distinct().collect()]
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                words = plain_words(text)
+                held = {b" ".join(words[i : i + n]).decode() for n in sizes for i in _marked(bitmap, seeds(words, n))}
+                ids += [doc_id] * len(held)
+                found += held
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(found, pa.string())], ["doc_id", "words"])
+
+    held = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(phrases, "doc_id long, words string")
+    return join_hot_keys(held, items.select("words", "item_id"), "words").select("doc_id", "item_id").distinct()
+
+
 def without_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item. Each row is judged by its text alone, whatever its ``doc_id``."""
     key = F.xxhash64(F.coalesce("text", F.lit("")))

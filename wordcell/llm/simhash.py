@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from wordcell.llm.components import connected_components
 from wordcell.llm.joins import join_hot_keys
 from wordcell.llm.text import ascii_lower_words
+from wordcell.operators.partitioning import default_parallelism
 from wordcell.session import scratch_path
 from wordcell.sources.warehouse import read_table
 
@@ -118,21 +119,27 @@ def _forest(keys: np.ndarray, values: np.ndarray, distance: int) -> tuple[np.nda
 
 
 def _links(distance: int):
+    def joined(group: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys = np.concatenate([batch.column("signature").to_numpy() for batch in group])
+        values = np.concatenate([batch.column("fingerprint").to_numpy() for batch in group])
+        member, root = _forest(keys, values.view(np.uint64), distance)
+        return pa.record_batch([pa.array(values[member]), pa.array(values[root])], ["a", "b"])
+
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by signature; a group cut by a batch's end waits for the next batch."""
-        keys, values = np.empty(0, np.int64), np.empty(0, np.uint64)
-        for batch in (*batches, None):
-            if batch is not None:
-                keys = np.r_[keys, batch.column("signature").to_numpy()]
-                values = np.r_[values, batch.column("fingerprint").to_numpy().view(np.uint64)]
-                whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            else:
-                whole = len(keys)
-            if whole:
-                member, root = _forest(keys[:whole], values[:whole], distance)
-                signed = values.view(np.int64)
-                yield pa.record_batch([pa.array(signed[member]), pa.array(signed[root])], ["a", "b"])
-                keys, values = keys[whole:], values[whole:]
+        """Rows come sorted by signature; the last group of a batch waits until another signature follows."""
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column("signature").to_numpy()
+            if waiting and waiting[-1].column("signature")[-1].as_py() == keys[-1]:
+                waiting.append(batch)
+                continue
+            last = int(np.searchsorted(keys, keys[-1]))
+            yield joined([*waiting, batch.slice(0, last)])
+            waiting = [batch.slice(last)]
+        if waiting:
+            yield joined(waiting)
 
     return links
 
@@ -148,7 +155,10 @@ def near_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Data
         for side, half in enumerate(halves)
         for bit in range(HALF_BITS)
     ]
-    keyed = distinct.select("fingerprint", F.explode(F.array(*signatures)).alias("signature"))
+    # A set width, since Spark would merge the short list of fingerprints into few tasks just before it grows.
+    width = max(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), default_parallelism(distinct))
+    dealt = distinct.select("fingerprint").repartition(width, "fingerprint")
+    keyed = dealt.select("fingerprint", F.explode(F.array(*signatures)).alias("signature"))
     grouped = keyed.repartition("signature").sortWithinPartitions("signature")
     return grouped.mapInArrow(_links(distance), "a long, b long").distinct()
 
