@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordcell.functions.binary import decode_utf8
 from wordcell.functions.text import clean_dictionary_word
 from wordcell.operators import cells as C
+from wordcell.operators.compare import compare_tables
 from wordcell.operators.search import find_terms
 from wordcell.operators.segment import dictionary_words
 from wordcell.session import scratch_path
@@ -174,3 +175,15 @@ def table_upsert(spark: SparkSession, root: str, max_versions: int = 3, output:
 def table_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cell-by-cell differences between the snapshots of student and cstudent."""
     return C.snapshot_diff(student(spark, root), cstudent(spark, root))
+
+
+def table_compare_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """What an upsert of the last day's cells of cstudent changed in table student. The table before and after it is
+    compared by digests of key ranges, so that untouched ranges are not compared cell by cell."""
+    batch = cstudent(spark, root)
+    last_day = batch.agg((F.max("ts") - 86_400_000).alias("since"))
+    recent = batch.join(F.broadcast(last_day), F.col("ts") > F.col("since")).drop("since")
+    inputs = [table_path(root, SOURCE), table_path(root, TARGET)]
+    before = write_new_table(spark, C.latest_versions(student(spark, root), 3, False), scratch_path(spark, "student"), inputs)
+    after = write_new_table(spark, C.merge_cells(before, recent, 3), scratch_path(spark, "student"), inputs)
+    return compare_tables(before, after)
