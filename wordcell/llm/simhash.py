@@ -157,7 +157,8 @@ def near_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Data
     ]
     # A set width, since Spark would merge the short list of fingerprints into few tasks just before it grows.
     width = max(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), default_parallelism(distinct))
-    dealt = distinct.select("fingerprint").repartition(width, "fingerprint")
+    # By its hash, because Spark drops a shuffle by the column that the rows are already dealt by.
+    dealt = distinct.select("fingerprint").repartition(width, F.xxhash64("fingerprint"))
     keyed = dealt.select("fingerprint", F.explode(F.array(*signatures)).alias("signature"))
     grouped = keyed.repartition("signature").sortWithinPartitions("signature")
     return grouped.mapInArrow(_links(distance), "a long, b long").distinct()
