@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordcell.functions.text import latin_tokens, normalize_text
 from wordcell.operators.segment import Segmenter, dictionary_words
-from wordcell.operators.tokenize import cjk_token_counts, token_counts, uncovered_char_counts, word_counts
+from wordcell.operators.tokenize import cjk_token_counts, latin_token_counts, token_counts, uncovered_char_counts, word_counts
 
 LATIN_CASES = [
     ("Hello hello world", ["hello", "hello", "world"]),
@@ -134,3 +134,15 @@ def test_segmentation_regroup_same_with_sort_or_hash_aggregate(spark, fallback):
         spark.conf.unset(key)
     assert got == dict(expected)
     assert sum(r["n"] for r in per_line) == sum(expected.values())
+
+
+def test_tokens_are_counted_inside_their_row(spark):
+    counts = latin_token_counts(_lines(spark, ["ab b2 ab 7 7 ab", "", "ab"]), ["line_id"], "line")
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["token"], r["n"]) for r in counts.collect() if r["n"] > 1) == [("7", 2), ("ab", 3)]
+
+
+def test_runs_of_a_row_are_counted_together_but_not_joined(spark):
+    seg = Segmenter(dictionary_words(spark.createDataFrame([("北京",), ("京大",)], "word string")))
+    got = cjk_token_counts(_lines(spark, ["北京 大学，北京"]), ["line_id"], "line", seg).collect()
+    assert sorted((r["token"], r["n"]) for r in got) == sorted([("北京", 2), ("大", 1), ("学", 1)])

@@ -6,19 +6,19 @@ Two shapes of output:
   map side, so only (token, partial count) pairs are shuffled and frequent words
   never concentrate raw rows in one task;
 * per-row counts - one row per input row and distinct token, for per-line and
-  per-file reports.
+  per-file reports. They are made inside each row, so its tokens are never shuffled.
 
-CJK runs are segmented once per distinct run (repeated lines and boilerplate are
-segmented once) and their tokens are weighted by how often the run occurs.
+Corpus counts segment each distinct CJK run once and weight its tokens by how often
+the run occurs; per-row counts segment the runs of repeated rows once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcell.functions.text import QUANTITY, cjk_runs, latin_tokens, normalize_text, quantity_phrases, whole_tokens
-from wordcell.operators.segment import Segmenter, cjk_chars
+from wordcell.operators.segment import CJK_CHAR, Segmenter, cjk_chars
 
 
 NORM = "_norm"
@@ -30,46 +30,48 @@ def normalized(rows: DataFrame, ids: list[str], text_col: str) -> DataFrame:
     return rows.select(*ids, normalize_text(text_col).alias(NORM))
 
 
-def latin_token_counts(rows: DataFrame, ids: list[str], text_col: str) -> DataFrame:
-    """Per-row counts of letter, number and mixed tokens: ``ids..., token, n``."""
-    return (
-        normalized(rows, ids, text_col)
-        .select(*ids, F.explode(latin_tokens(F.col(NORM))).alias("token"))
-        .groupBy(*ids, "token")
-        .agg(F.count(F.lit(1)).alias("n"))
+def counted(tokens: Column) -> Column:
+    """The distinct elements of an array with their occurrences, as an array of ``token, n``."""
+    differs = lambda toks: F.transform(toks, lambda t, i: F.when(~t.eqNullSafe(F.get(toks, i - 1)), i))
+    # One-element arrays bind the sorted tokens, and the places where a new token starts, once for all the look-ups in them.
+    starts = lambda toks: F.array(F.filter(differs(toks), lambda i: i.isNotNull()))
+    length = lambda toks, at, start, i: F.coalesce(F.get(at, i + 1), F.size(toks)) - start
+    entry = lambda toks, at: lambda start, i: F.struct(
+        F.get(toks, start).alias("token"), length(toks, at, start, i).cast("long").alias("n")
     )
+    return F.transform(F.array(F.sort_array(tokens)), lambda toks: F.transform(starts(toks), lambda at: F.transform(at, entry(toks, at)))[0])[0]
 
 
-def _cjk_line_tokens(rows: DataFrame, ids: list[str], text_col: str, segmenter: Segmenter) -> DataFrame:
-    """Per-row CJK tokens, one output row per token occurrence: ``ids..., token``."""
-    rows, norm = normalized(rows, ids, text_col), F.col(NORM)
-    if segmenter.words is None:
-        return rows.select(*ids, F.explode(cjk_chars(norm)).alias("token"))
-    line_runs = rows.select(*ids, F.explode(cjk_runs(norm)).alias("run"))
-    distinct_runs = line_runs.select("run").distinct()
-    # The second key gives both sides a shuffle of the join's own, whose hot partitions Spark can split.
-    run_hash = F.xxhash64("run").alias("_hash")
-    segmented = segmenter.segment(distinct_runs, keys=["run"]).select(
-        "run", run_hash, F.concat("words", "singles").alias("_tokens")
-    )
-    return line_runs.select("*", run_hash).join(segmented, ["run", "_hash"]).select(*ids, F.explode("_tokens").alias("token"))
+def latin_token_counts(rows: DataFrame, ids: list[str], text_col: str) -> DataFrame:
+    """Counts of letter, number and mixed tokens in each row: ``ids..., token, n``."""
+    return normalized(rows, ids, text_col).select(*ids, F.inline(counted(latin_tokens(F.col(NORM)))))
 
 
 def cjk_token_counts(rows: DataFrame, ids: list[str], text_col: str, segmenter: Segmenter) -> DataFrame:
-    """Per-row counts of dictionary-segmented CJK tokens: ``ids..., token, n``."""
-    return _cjk_line_tokens(rows, ids, text_col, segmenter).groupBy(*ids, "token").agg(F.count(F.lit(1)).alias("n"))
+    """Counts of dictionary-segmented CJK tokens in each row: ``ids..., token, n``.
+
+    The runs of a row are segmented as one text, with a space between them that no word can span. So each row meets
+    all its tokens in one join, and only the row's ids and a digest of that text are shuffled for it."""
+    norm = F.col(NORM)
+    rows = normalized(rows.where(F.col(text_col).rlike(CJK_CHAR)), ids, text_col)
+    if segmenter.words is None:
+        return rows.select(*ids, F.inline(counted(cjk_chars(norm))))
+    texts = rows.select(*ids, F.array_join(cjk_runs(norm), " ").alias("_cjk"))
+    # The second key gives both sides a shuffle of the join's own, whose hot partitions Spark can split.
+    keys = [F.unhex(F.md5("_cjk")).alias("_digest"), F.xxhash64("_cjk").alias("_hash")]
+    segmented = segmenter.segment(texts.select("_cjk").distinct(), keys=["_cjk"], run_col="_cjk").select(
+        *keys, F.concat("words", F.array_remove("singles", " ")).alias("_tokens")
+    )
+    return texts.select(*ids, *keys).join(segmented, ["_digest", "_hash"]).select(*ids, F.inline(counted(F.col("_tokens"))))
 
 
 def token_counts(rows: DataFrame, ids: list[str], text_col: str, segmenter: Segmenter) -> DataFrame:
-    """Per-row counts of all tokens, Latin and CJK: ``ids..., token, n``.
+    """Counts of all tokens in each row, Latin and CJK: ``ids..., token, n``.
 
     The two token families never share a token (one holds no CJK character, the
-    other only CJK characters), so their occurrences are unioned before one
-    aggregate.
+    other only CJK characters), so each is counted on its own.
     """
-    latin = normalized(rows, ids, text_col).select(*ids, F.explode(latin_tokens(F.col(NORM))).alias("token"))
-    cjk = _cjk_line_tokens(rows, ids, text_col, segmenter)
-    return latin.unionByName(cjk).groupBy(*ids, "token").agg(F.count(F.lit(1)).alias("n"))
+    return latin_token_counts(rows, ids, text_col).unionByName(cjk_token_counts(rows, ids, text_col, segmenter))
 
 
 def weighted_tokens(rows: DataFrame, text_col: str, segmenter: Segmenter) -> DataFrame:

@@ -172,7 +172,7 @@ def wordcount_table_read(spark: SparkSession, root: str, write_ts: int = 1735689
 def word_count_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Token counts per source file: ``file_path, word, cnt``."""
     per_line = token_counts(corpus(spark, root), ["file_path"], "line", segmenter(spark, root))
-    return per_line.select("file_path", F.col("token").alias("word"), F.col("n").cast("long").alias("cnt"))
+    return per_line.groupBy("file_path", F.col("token").alias("word")).agg(F.sum("n").alias("cnt"))
 
 
 def word_file_frequency(spark: SparkSession, root: str) -> DataFrame:
