@@ -201,3 +201,15 @@ def test_whole_tokens_take_the_longest_match(spark):
                 want.append(max(matches, key=len))
             at += len(want[-1]) if matches else 1
         assert found == want, text
+
+
+def test_ranking_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    from wordcell.operators import search
+
+    queries = spark.range(40).selectExpr("concat('q', id) as query", "'ab' as token")
+    tokens = spark.range(50).selectExpr("id as line", "'ab' as token", "id % 5 + 1 as n")
+    usual = rows(search.rank_rows(queries, tokens, "line", 3))
+    monkeypatch.setattr(search, "_PAIRS_PER_TASK", 100)
+    ranked = search.rank_rows(queries, tokens, "line", 3)
+    assert ", 21), REPARTITION_BY_NUM" in ranked._jdf.queryExecution().executedPlan().toString()
+    assert rows(ranked) == usual and len(usual) == 120

@@ -15,6 +15,8 @@ from wordcell.operators.cells import COORD
 # Largest term list (total bytes) that is shipped to every executor; a larger one is joined with a shuffle.
 BROADCAST_TERM_BYTES = 16 * 1024 * 1024
 _KEY_BYTES = 3
+# About how many pairs of a query and a matching token one task scores.
+_PAIRS_PER_TASK = 2_000_000
 
 
 def find_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
@@ -75,11 +77,15 @@ def rank_rows(queries: DataFrame, tokens: DataFrame, row: str, k: int, k1: float
     lengths = tokens.groupBy(row).agg(F.sum("n").alias("len"))
     total = lengths.agg(F.count(F.lit(1)).alias("rows"), F.avg("len").alias("len")).first()
     queries = queries.distinct()
-    matched = tokens.join(queries.select("token").distinct(), "token", "left_semi")
+    asked = queries.groupBy("token").agg(F.count(F.lit(1)).alias("queries"))
+    matched = tokens.join(asked.select("token"), "token", "left_semi")
     spread = matched.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    # Each row meets all queries that share a token with it, which Spark cannot foresee when it sizes the tasks.
+    pairs = spread.join(asked, "token").agg(F.sum(F.col("df") * F.col("queries"))).first()[0] or 0
+    width = max(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs // _PAIRS_PER_TASK + 1)
     rarity = F.ln(1 + (F.lit(total["rows"]) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damped = (k1 + 1) * F.col("n") / (F.col("n") + k1 * (1 - b) + k1 * b * F.col("len") / F.lit(total["len"] or 1.0))
-    scored = matched.join(spread, "token").join(lengths.hint("merge"), row).select("token", row, (rarity * damped).alias("score"))
+    scored = matched.join(spread, "token").repartition(width, row).join(lengths.hint("merge"), row).select("token", row, (rarity * damped).alias("score"))
     matches = queries.join(scored, "token").groupBy("query", row).agg(F.round(F.sum("score"), 6).alias("score"))
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), row)
     return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query", "rank", row, "score")
