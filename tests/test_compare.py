@@ -52,3 +52,10 @@ def test_equal_and_empty_tables(spark, cells):
     assert compare.differing_ranges(full, table(spark, cells[::-1])) == []
     assert compare.compare_tables(full, full).count() == 0 and compare.compare_tables(empty, empty).count() == 0
     assert rows(compare.compare_tables(empty, full)) == rows(snapshot_diff(empty, full))
+
+
+def test_changes_all_over_are_not_cut_finer(spark, cells):
+    changed = [(k, q, ts, v + b"!" if rng.random() < 0.3 else v) for k, q, ts, v in cells]
+    left, right = table(spark, cells), table(spark, changed)
+    assert len(compare.differing_ranges(left, right)) == 1
+    assert rows(compare.compare_tables(left, right)) == rows(snapshot_diff(left, right))

@@ -17,6 +17,8 @@ from wordcell.operators.cells import CELL_COLUMNS, cells_of, snapshot_diff
 
 #: About how many ranges a level may have, and how many conditions the last scan gets.
 MOST_RANGES, MOST_CONDITIONS = 4096, 64
+#: Differences in more ranges than this are all over the table, and finer ranges would hardly leave out more of it.
+SCATTERED = 4 * MOST_CONDITIONS
 #: Longer common prefixes take several levels.
 LENGTHS = 16
 
@@ -65,6 +67,8 @@ def differing_ranges(left: DataFrame, right: DataFrame, levels: int = 3, most: i
         found = sorted(bytes(row["prefix"]) for row in sums.where(differs).select("prefix").limit(2 * most).collect())
         if len(found) == 2 * most:  # a single byte more may give more prefixes than are wanted here
             return ranges
+        if len(found) > SCATTERED:
+            return _joined(found, 1 if 2 * len(found) > counts[finer - length - 1] else MOST_CONDITIONS)
         ranges, length = _joined(found, MOST_CONDITIONS), finer
         if not found or length >= counts[-1]:
             break
