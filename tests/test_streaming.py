@@ -70,3 +70,22 @@ def test_compaction_keeps_results(spark, scratch):
     start_word_count(spark, f"{lsrc}/*", lines.schema, seg, ltable, lckpt).awaitTermination()
     base = spark.read.parquet(f"{scratch}/counts")
     assert rows(read_word_counts(spark, ltable, base, after_batch=done)) == rows(word_counts(lines, "line", seg))
+
+
+def test_synced_index_keeps_state_by_bucket(spark, scratch, monkeypatch):
+    from wordcell.operators.index import build_index
+    from wordcell.streaming import index_sync
+
+    monkeypatch.setattr(index_sync, "BUCKETS", 4)
+    cell = lambda key, ts, name: (b"%d" % key, "information", "name", ts, name)
+    first = [cell(i, 5, b"n%d" % (i % 7)) for i in range(60)]
+    second = [cell(i, i % 9, b"m%d" % (i % 3)) for i in range(20, 80)] + first[:5]
+    source, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    for name, batch in (("a", first), ("b", second)):
+        spark.createDataFrame(batch, C.CELL_SCHEMA).write.parquet(f"{source}/{name}")
+        query = index_sync.start_index_sync(spark, f"{source}/*", "information", "name", table, ckpt)
+        query.awaitTermination()
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert max(states) <= 4
+    cells = spark.createDataFrame(first + second, C.CELL_SCHEMA)
+    assert rows(index_sync.read_synced_index(spark, table, 9)) == rows(build_index(cells, "information:name", 9))

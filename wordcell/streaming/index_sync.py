@@ -22,21 +22,35 @@ from wordcell.operators.index import index_cells
 from wordcell.streaming.batches import commit_batch, read_batches
 
 _ENTRIES = "index_key binary, source binary, held boolean"
+_NEWEST = "sources array<binary>, ts array<bigint>, newest array<binary>"
 
+# Source rows share their state in so many buckets. A call per bucket costs far less than one per row, and a batch
+# rewrites only the buckets that it touches.
+BUCKETS = 1 << 15
 
-def _replace_entry(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The entries that a source row gives up and gains by its new versions."""
-    source = bytes(key[0])
-    before = state.get if state.exists else None
-    newest = before and (before[0], bytes(before[1]))
+
+def _replace_entries(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The entries that the source rows of one bucket give up and gain by their new versions."""
+    stored = zip(*state.get) if state.exists else ()
+    newest = {bytes(source): (ts, bytes(value)) for source, ts, value in stored}
+    before: dict[bytes, tuple[int, bytes] | None] = {}
     for batch in versions:
-        newest = max([*([newest] if newest else []), *zip(batch["ts"].tolist(), map(bytes, batch["value"]))])
-    state.update(newest)
-    old = before and bytes(before[1])
-    if old != newest[1]:
-        entries = [(newest[1] + UNDERSCORE + source, source, True)]
-        if before:
-            entries.append((old + UNDERSCORE + source, source, False))
+        for source, ts, value in zip(map(bytes, batch["row_key"]), batch["ts"].tolist(), map(bytes, batch["value"])):
+            held = newest.get(source)
+            if held is None or (ts, value) > held:
+                before.setdefault(source, held)
+                newest[source] = (ts, value)
+    if not before:
+        return
+    state.update((list(newest), [ts for ts, _ in newest.values()], [value for _, value in newest.values()]))
+    entries = []
+    for source, old in before.items():
+        value = newest[source][1]
+        if old is None or old[1] != value:
+            entries.append((value + UNDERSCORE + source, source, True))
+            if old is not None:
+                entries.append((old[1] + UNDERSCORE + source, source, False))
+    if entries:
         yield pd.DataFrame(entries, columns=["index_key", "source", "held"])
 
 
@@ -54,9 +68,11 @@ def start_index_sync(
     reader = spark.readStream.schema(CELL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    cells = reader.parquet(source).where(is_column(family, qualifier)).select("row_key", "ts", "value")
-    changes = cells.groupBy("row_key").applyInPandasWithState(
-        _replace_entry, _ENTRIES, "ts long, value binary", "update", GroupStateTimeout.NoTimeout
+    cells = reader.parquet(source).where(is_column(family, qualifier)).select(
+        F.pmod(F.xxhash64("row_key"), F.lit(BUCKETS)).alias("bucket"), "row_key", "ts", "value"
+    )
+    changes = cells.groupBy("bucket").applyInPandasWithState(
+        _replace_entries, _ENTRIES, _NEWEST, "update", GroupStateTimeout.NoTimeout
     )
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, batch_id: commit_batch(batch, table, batch_id))
